@@ -37,7 +37,7 @@ from cohortflow.plans import audits as A
 from cohortflow.plans import cohorts as K
 from cohortflow.plans import registry as R
 from cohortflow.session import work_dir
-from cohortflow.sources.reports import read_report, write_report, write_table
+from cohortflow.sources.reports import read_csv_report, read_report, write_report, write_table
 from cohortflow.sources.tables import read_exclusions, read_form_table, read_patches, table_path
 
 DEFAULT_YEAR = 2022
@@ -493,7 +493,7 @@ REPORT_SCHEMA = {
 def _report(spark: SparkSession, df: DataFrame, name: str, order_by: str) -> DataFrame:
     path = work_dir(spark, "reports", name)
     write_report(df, path, [order_by])
-    return spark.read.schema(df.schema).option("header", "true").csv(path)
+    return read_csv_report(spark, path, df.schema)
 
 
 def cohort_diagnosed(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) -> DataFrame:
@@ -533,7 +533,7 @@ def cohort_reports_by_year(spark: SparkSession, root: str) -> DataFrame:
             T.StructField("year", T.IntegerType()),
         ]
     )
-    back = spark.read.schema(schema).option("header", "true").csv(path)
+    back = read_csv_report(spark, path, schema)
     return back.select("report", "year", "pid", "nhc", "cip", "fecha")
 
 
@@ -559,7 +559,7 @@ def kennedy_visits_report(spark: SparkSession, root: str, year: int = DEFAULT_YE
     df = df.select("pid", "nhc", "cip", "fecha_visita", "estudio_gen_kennedy")
     path = work_dir(spark, "reports", f"kennedy-visits-{year}")
     write_report(df, path, ["fecha_visita", "pid"])
-    return spark.read.schema(df.schema).option("header", "true").csv(path)
+    return read_csv_report(spark, path, df.schema)
 
 
 def ame_visits_report(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) -> DataFrame:
@@ -584,7 +584,7 @@ def ame_visits_report(spark: SparkSession, root: str, year: int = DEFAULT_YEAR)
     df = df.select("pid", "nhc", "cip", "fecha_visita", "has_functional", "has_respiratory", "has_nutrition")
     path = work_dir(spark, "reports", f"visits-{year}")
     write_report(df, path, ["fecha_visita", "pid"])
-    return spark.read.schema(df.schema).option("header", "true").csv(path)
+    return read_csv_report(spark, path, df.schema)
 
 
 # -- the whole refresh -------------------------------------------------------------------------
@@ -627,6 +627,6 @@ def registry_build(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) ->
     for name, (df, order_by) in reports.items():
         path = f"{out}/reports/{name}-{year}"
         write_report(df, path, [order_by])
-        counts[name] = spark.read.option("header", "true").csv(path).count()
+        counts[name] = read_csv_report(spark, path, df.schema).count()
     rows = [(name, int(n)) for name, n in counts.items()]
     return spark.createDataFrame(rows, "dataset string, rows bigint")

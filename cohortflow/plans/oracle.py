@@ -16,6 +16,17 @@ SQL_FILES = {
     "delete_rows": "clinical_minus_exclusions.sql",
     "latest_row_versions": "latest_assessment_versions.sql",
     "quarantine_keyless_rows": "keyless_visit_rows.sql",
+    "clean_dates": "nutrition_dates.sql",
+    "clean_doubles": "nutrition_numbers.sql",
+    "classify_tokens": "onset_parts.sql",
+    "onset_pattern": "onset_region.sql",
+    "followups": "visit_timeline.sql",
+    "first_per_group": "first_timeline_dates.sql",
+    "cohort_diagnosed": "diagnosed_cohort.sql",
+    "cohort_first_visit": "first_visit_cohort.sql",
+    "yearly_cohort_counts": "yearly_cohort_patients.sql",
+    "stage_mitos": "mitos_stages.sql",
+    "table_any": "deficits_anywhere.sql",
 }
 
 

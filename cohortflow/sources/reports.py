@@ -16,6 +16,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# CSV settings that keep text exact: no trimming; NULL is written as an empty
+# field and '' as a quoted empty field, and reading tells the two apart.
+CSV_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000", "emptyValue": ""}
+
+
+def read_csv_report(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a headed CSV report with the settings it was written with."""
+    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
+
+
 def _sorted(df: DataFrame, order_by: Sequence[str]) -> DataFrame:
     return df.orderBy(*[F.col(c).asc_nulls_last() for c in order_by])
 
@@ -28,7 +39,7 @@ def write_report(df: DataFrame, path: str, order_by: Sequence[str], fmt: str = "
     if partition_by:
         writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
     if fmt == "csv":
-        writer = writer.option("header", "true").option("emptyValue", '""')
+        writer = writer.options(**CSV_OPTIONS)
     writer.format(fmt).save(path)
 
 
@@ -43,9 +54,7 @@ def read_report(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
     """Read a headed CSV report back with ``position``, the 1-based place of
     each row in the written order."""
     rows = (
-        spark.read.schema(schema)
-        .option("header", "true")
-        .csv(path)
+        read_csv_report(spark, path, schema)
         .select(
             "*",
             F.col("_metadata.file_name").alias("_file"),
