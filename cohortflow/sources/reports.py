@@ -4,7 +4,7 @@ Reports are headed CSV file sets written in sorted order: ``orderBy`` range-
 partitions the rows, so part files are in order and each is sorted, and the
 write runs in parallel.  Reading a report back recovers each row's place from
 the part file name, the split offset and the read order within a split, with
-one partial aggregate over splits (no global window over rows).
+the running row count of the earlier splits (no global window over rows).
 """
 
 from __future__ import annotations
@@ -64,12 +64,14 @@ def read_report(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
     )
     split = Window.partitionBy("_file", "_block").orderBy("_seq")
     rows = rows.withColumn("_n", F.row_number().over(split))
-    sizes = rows.groupBy("_file", "_block").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.select(
-        "_file",
-        "_block",
-        (F.sum("_size").over(Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
-    )
+    # One row per file split: bounded by the report's size over the split
+    # size, so the running offsets are computed on the driver.
+    sizes = rows.groupBy("_file", "_block").agg(F.count(F.lit(1)).alias("_size")).orderBy("_file", "_block").collect()
+    running, table = 0, []
+    for r in sizes:
+        table.append((r["_file"], r["_block"], running))
+        running += r["_size"]
+    offsets = spark.createDataFrame(table, "_file string, _block long, _offset long")
     out = rows.join(F.broadcast(offsets), ["_file", "_block"])
     position = (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_n")).cast("long").alias("position")
     return out.select(position, *[F.col(f.name) for f in schema.fields])
