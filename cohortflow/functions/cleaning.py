@@ -92,8 +92,7 @@ def parse_int(c: Column | str) -> Column:
     rejected.  There is no range check beyond that (``5`` and ``-1`` pass).
     """
     c = _col(c)
-    digits = F.regexp_extract(c, INTEGER_PATTERN, 1)
-    return F.when(c.rlike(INTEGER_PATTERN), digits.try_cast("int"))
+    return F.when(c.rlike(INTEGER_PATTERN), F.trim(c, F.lit(" \t\n\x0b\f\r")).try_cast("int"))
 
 
 def parse_double(c: Column | str) -> Column:

@@ -111,25 +111,44 @@ def kings_stage(bulbar: Column, upper: Column, indicacion_peg: Column | str = "i
     )
 
 
-def with_kings_stage(df: DataFrame, scope: str = "table", out: str = "kings_c") -> DataFrame:
+def deficit_terms(df: DataFrame, has_empty: Column | None = None) -> Column:
+    """Scalar struct ``(b, u)``: three-valued "anyone in ``df`` shows a bulbar
+    (arm) deficit".  ``has_empty`` (a boolean scalar) adds rows whose items
+    are all NULL, which turn a FALSE into NULL.  Evaluated once as a scalar
+    subquery over partial aggregates."""
+    b, u = bulbar_deficit(), upper_deficit()
+    agg = df.agg(
+        F.bool_or(b).alias("bt"), (F.count_if(b.isNull()) > 0).alias("bn"),
+        F.bool_or(u).alias("ut"), (F.count_if(u.isNull()) > 0).alias("un"),
+    )
+    empty = F.lit(False) if has_empty is None else has_empty
+
+    def term(t: str, n: str) -> Column:
+        return (
+            F.when(F.col(t), F.lit(True))
+            .when(F.col(n) | empty, F.lit(None).cast("boolean"))
+            .otherwise(F.lit(False))
+        )
+
+    return agg.select(F.struct(term("bt", "bn").alias("b"), term("ut", "un").alias("u"))).scalar()
+
+
+def with_kings_stage(df: DataFrame, scope: str = "table", out: str = "kings_c", terms: Column | None = None) -> DataFrame:
     """Add the King's stage.
 
     ``scope='table'`` judges bulbar and arm involvement once over all rows of
     ``df`` (anyone in the table), which is how the registry has always staged;
-    only lower-limb involvement varies by row.  ``scope='visit'`` judges them
-    on each row, the clinically intended per-visit stage.  The table-wide terms
-    are a scalar subquery, so no join or cross product is needed.
+    only lower-limb involvement varies by row.  ``terms`` may supply those two
+    table-wide values (see :func:`deficit_terms`) when they can be computed
+    from a smaller input.  ``scope='visit'`` judges them on each row, the
+    clinically intended per-visit stage.  The table-wide terms are a scalar
+    subquery, so no join or cross product is needed.
     """
     if scope == "visit":
         return df.withColumn(out, kings_stage(bulbar_deficit(), upper_deficit()))
     if scope != "table":
         raise ValueError(f"unknown scope {scope!r}")
-    terms = df.agg(
-        F.struct(
-            three_valued_any(bulbar_deficit()).alias("b"),
-            three_valued_any(upper_deficit()).alias("u"),
-        )
-    ).scalar()
+    terms = deficit_terms(df) if terms is None else terms
     return df.withColumn(out, kings_stage(terms.getField("b"), terms.getField("u")))
 
 

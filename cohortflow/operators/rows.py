@@ -61,7 +61,7 @@ def patch_rows(
     joined = df.join(per_row, df[key] == per_row["row_id"], "left").drop("row_id")
     patched = joined.withColumns(
         {
-            c: F.when(F.map_contains_key("_patch", F.lit(c)), F.col("_patch").getItem(F.lit(c))).otherwise(F.col(c))
+            c: F.when(F.map_contains_key("_patch", F.lit(c)), F.col("_patch")[c]).otherwise(F.col(c))
             for c in columns
         }
     )

@@ -96,9 +96,10 @@ def asof_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scored(spark: SparkSession, root: str) -> DataFrame:
-    return R.functional_scores(
-        timeline(spark, root), functional_table(spark, root, keep_ids=True), nutrition_table(spark, root, keep_ids=True)
-    )
+    functional = functional_table(spark, root, keep_ids=True)
+    nutrition = nutrition_table(spark, root, keep_ids=True)
+    visits = R.followups(functional, respiratory_table(spark, root), nutrition)
+    return R.functional_scores(visits, functional, nutrition)
 
 
 def _publish(spark: SparkSession, df: DataFrame, name: str, order_by: list[str] | None = None) -> DataFrame:
@@ -345,8 +346,13 @@ def score_alsfrs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stage_kings(spark: SparkSession, root: str) -> DataFrame:
-    """King's stage with the registry's whole-table bulbar and arm terms."""
-    return S.with_kings_stage(asof_rows(spark, root), scope="table").select("id", "kings_c")
+    """King's stage with the registry's whole-table bulbar and arm terms
+    (the as-of rows are the assessments themselves, so the terms are taken
+    over the assessments table directly)."""
+    functional = functional_table(spark, root, keep_ids=True)
+    nutrition = nutrition_table(spark, root, keep_ids=True)
+    rows = R.peg_status_asof(functional, nutrition)
+    return S.with_kings_stage(rows, scope="table", terms=S.deficit_terms(functional)).select("id", "kings_c")
 
 
 def kings_stage_per_visit(spark: SparkSession, root: str) -> DataFrame:

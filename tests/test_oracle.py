@@ -58,7 +58,7 @@ def _duck(folder: str, sql: str):
 
 
 @pytest.mark.parametrize("name", sorted(oracle_queries()))
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 def test_matches_duckdb(spark, name, scale):
     from conftest import data_dir
 
