@@ -76,72 +76,96 @@ def check_patches(patches: DataFrame, raw_tables: dict[str, DataFrame]) -> None:
         raise ValueError(f"corrections that cannot apply: {[r.asDict() for r in bad]}")
 
 
-def _value_pairs(table: str, kept: DataFrame) -> DataFrame:
-    """Unpivot the parsed columns of one table's kept rows into
-    ``(table_name, row_id, column_name, raw, valid)``; ``valid`` applies the
-    cleaner's own marker clearing and parser to the text."""
+# Status of a stored value under its cleaner.
+NULL, MARKER, REJECTED, VALID = 0, 1, 2, 3
+
+
+def _statuses(table: str, kept: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Kept rows with one status code per parsed column (the parser runs once
+    per cell); parsing applies the cleaner's own marker clearing."""
     kinds = R.parsed_columns(table, kept.columns)
+    status = {}
+    for c, k in kinds.items():
+        raw = F.col(c)
+        parsed = R.PARSERS[k](clean_missing(raw, empty=True))
+        status[f"_s_{c}"] = (
+            F.when(raw.isNull(), F.lit(NULL))
+            .when(is_marker(raw), F.lit(MARKER))
+            .when(parsed.isNull(), F.lit(REJECTED))
+            .otherwise(F.lit(VALID))
+        )
+    return kept.select("id", *kinds, *[e.alias(n) for n, e in status.items()]), list(kinds)
+
+
+def table_value_audit(table: str, kept: DataFrame) -> DataFrame:
+    """Per parsed column of one table's kept rows: rows, stored NULLs,
+    markers, rejected and valid values.  One partial aggregate over the rows;
+    only its single result row is unpivoted."""
+    coded, cols = _statuses(table, kept)
+    aggs = [F.count(F.lit(1)).alias("n_rows")]
+    for i, c in enumerate(cols):
+        s = F.col(f"_s_{c}")
+        aggs += [F.count_if(s == code).alias(f"{tag}{i}") for tag, code in (("n", NULL), ("m", MARKER), ("r", REJECTED), ("v", VALID))]
+    counts = coded.agg(*aggs)
     entries = [
         F.struct(
             F.lit(c).alias("column_name"),
-            F.col(c).alias("raw"),
-            R.PARSERS[k](clean_missing(F.col(c), empty=True)).isNotNull().alias("valid"),
+            F.col(f"n{i}").alias("n_null"),
+            F.col(f"m{i}").alias("n_marker"),
+            F.col(f"r{i}").alias("n_rejected"),
+            F.col(f"v{i}").alias("n_valid"),
         )
-        for c, k in kinds.items()
+        for i, c in enumerate(cols)
     ]
-    return kept.select(F.col("id").alias("row_id"), F.explode(F.array(*entries)).alias("v")).select(
-        F.lit(table).alias("table_name"), "row_id", "v.column_name", "v.raw", "v.valid"
-    )
-
-
-def value_audit(pairs: DataFrame) -> DataFrame:
-    """Per (table, column): rows, stored NULLs, markers, rejected and valid."""
-    raw, valid = F.col("raw"), F.col("valid")
-    return pairs.groupBy("table_name", "column_name").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_if(raw.isNull()).alias("n_null"),
-        F.count_if(is_marker(raw)).alias("n_marker"),
-        F.count_if(raw.isNotNull() & ~is_marker(raw) & ~valid).alias("n_rejected"),
-        F.count_if(valid).alias("n_valid"),
+    return counts.select(F.lit(table).alias("table_name"), "n_rows", F.explode(F.array(*entries)).alias("e")).select(
+        "table_name", "e.column_name", "n_rows", "e.n_null", "e.n_marker", "e.n_rejected", "e.n_valid"
     )
 
 
-def rejected_values(pairs: DataFrame) -> DataFrame:
-    """Each raw value that is neither missing nor parseable, with its row id
-    and column: the quarantine of the value audit."""
-    raw = F.col("raw")
-    return pairs.where(raw.isNotNull() & ~is_marker(raw) & ~F.col("valid")).select(
-        "table_name", "row_id", "column_name", F.col("raw").alias("raw_value")
-    )
+def table_rejected_values(table: str, kept: DataFrame) -> DataFrame:
+    """Each stored value that is neither missing nor parseable, with its row
+    id and column: the quarantine of the value audit."""
+    coded, cols = _statuses(table, kept)
+    entries = [F.when(F.col(f"_s_{c}") == REJECTED, F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw_value"))) for c in cols]
+    cells = coded.select(F.col("id").alias("row_id"), F.explode(F.filter(F.array(*entries), lambda e: e.isNotNull())).alias("e"))
+    return cells.select(F.lit(table).alias("table_name"), "row_id", "e.column_name", "e.raw_value")
 
 
-def parse_pairs(raw: dict[str, DataFrame], patches: DataFrame | None, exclusions: DataFrame | None) -> DataFrame:
-    """(table, row id, column, text, parsed-ok) for every parsed column of
-    every cleaned table, over the rows each cleaner keeps, after corrections
-    and the leap-day repair, before the empty-assessment filter; BMI is
-    judged as recorded, before imputation."""
+def kept_rows(raw: dict[str, DataFrame], patches: DataFrame | None, exclusions: DataFrame | None) -> dict[str, DataFrame]:
+    """The rows each cleaner keeps, as text after corrections and the
+    leap-day repair, before the empty-assessment filter, with cleaned column
+    names; BMI is as recorded, before imputation."""
     patients = C.rename(raw["pacientes"], R.PATIENT_RENAMES)
     clinical = C.rename(raw["datos_clinicos"], R.CLINICAL_RENAMES)
     if exclusions is not None:
         clinical = clinical.withColumn("_pid", clean_missing("pid"))
         clinical = delete_rows(clinical, exclusions.select(F.col("pid").alias("_pid")), "_pid").drop("_pid")
-    nutrition = R.prepare_nutrition(raw["datos_antro"], patches)
-    respiratory = R.prepare_respiratory(raw["fun_res"], patches)
-    functional = drop_null_keys(C.rename(raw["esc_val_ela"], R.FUNCTIONAL_RENAMES), ["pid", "fecha_visita"])
-    kept = {
+    return {
         "pacientes": patients,
         "datos_clinicos": clinical,
-        "datos_antro": nutrition,
-        "fun_res": respiratory,
-        "esc_val_ela": functional,
+        "datos_antro": R.prepare_nutrition(raw["datos_antro"], patches),
+        "fun_res": R.prepare_respiratory(raw["fun_res"], patches),
+        "esc_val_ela": drop_null_keys(C.rename(raw["esc_val_ela"], R.FUNCTIONAL_RENAMES), ["pid", "fecha_visita"]),
     }
-    out = None
-    for table, df in kept.items():
-        pairs = _value_pairs(table, df)
-        out = pairs if out is None else out.unionByName(pairs)
+
+
+def _union(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
     return out
 
 
+def value_audit(kept: dict[str, DataFrame]) -> DataFrame:
+    """The value audit of every cleaned table."""
+    return _union([table_value_audit(t, df) for t, df in kept.items()])
+
+
+def rejected_values(kept: dict[str, DataFrame]) -> DataFrame:
+    """The rejected stored values of every cleaned table."""
+    return _union([table_rejected_values(t, df) for t, df in kept.items()])
+
+
 def duplicate_patients(patients: DataFrame) -> DataFrame:
     """Patients registered more than once, with how many distinct hospital
     and health-card numbers their rows carry."""

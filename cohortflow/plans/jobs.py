@@ -56,7 +56,9 @@ RAW_ITEMS = list(S.ITEMS[:-1]) + ["insuficiencia_respiratoria"]
 
 
 def raw(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return read_form_table(spark, root, name)
+    """A raw form table, spread over at least the session's default
+    parallelism so that cleaning is never held by one scan task."""
+    return read_form_table(spark, root, name, min_partitions=spark.sparkContext.defaultParallelism)
 
 
 def patches(spark: SparkSession, root: str) -> DataFrame:
@@ -312,12 +314,9 @@ def unparseable_values_audit(spark: SparkSession, root: str) -> DataFrame:
     """Per typed column: stored NULLs, markers, rejected and valid values.
     The rejected values themselves go to a quarantine table."""
     tables = {t: raw(spark, root, t) for t in ("pacientes", "datos_clinicos", "datos_antro", "fun_res", "esc_val_ela")}
-    pairs = A.parse_pairs(tables, patches(spark, root), exclusions(spark, root))
-    pairs_path = work_dir(spark, "tables", "value_pairs")
-    write_table(pairs, pairs_path)
-    stored = spark.read.parquet(pairs_path)
-    write_table(A.rejected_values(stored), work_dir(spark, "tables", "quarantine_rejected_values"))
-    return A.value_audit(stored)
+    kept = A.kept_rows(tables, patches(spark, root), exclusions(spark, root))
+    write_table(A.rejected_values(kept), work_dir(spark, "tables", "quarantine_rejected_values"))
+    return A.value_audit(kept)
 
 
 # -- scores ----------------------------------------------------------------------------

@@ -147,3 +147,14 @@ def test_report_positions_follow_written_order(spark, tmp_path):
 def test_followups_are_unique(spark, small_dir):
     timeline = jobs.timeline(spark, small_dir)
     assert timeline.count() == timeline.distinct().count()
+
+
+def test_value_audit_counts_add_up(spark, small_dir):
+    tables = {t: jobs.raw(spark, small_dir, t) for t in ("pacientes", "datos_clinicos", "datos_antro", "fun_res", "esc_val_ela")}
+    kept = A.kept_rows(tables, jobs.patches(spark, small_dir), jobs.exclusions(spark, small_dir))
+    audit = A.value_audit(kept).collect()
+    assert all(r.n_null + r.n_marker + r.n_rejected + r.n_valid == r.n_rows for r in audit)
+    rejected = Counter((r.table_name, r.column_name) for r in A.rejected_values(kept).collect())
+    assert rejected == Counter({(r.table_name, r.column_name): r.n_rejected for r in audit if r.n_rejected})
+    by_table = {r.table_name: r.n_rows for r in audit}
+    assert by_table["esc_val_ela"] == tables["esc_val_ela"].dropna(subset=["pid", "fecha_visita_esc_val_ela"]).count()
