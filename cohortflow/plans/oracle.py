@@ -27,6 +27,30 @@ SQL_FILES = {
     "yearly_cohort_counts": "yearly_cohort_patients.sql",
     "stage_mitos": "mitos_stages.sql",
     "table_any": "deficits_anywhere.sql",
+    "harmonize_employment": "employment_labels.sql",
+    "harmonize_gene_result": "gene_results.sql",
+    "harmonize_cognition": "cognition_classes.sql",
+    "harmonize_phenotype": "phenotype_codes.sql",
+    "recode_values": "phenotype_recodes.sql",
+    "harmonize_dysphagia": "dysphagia_classes.sql",
+    "harmonize_peg_usage": "peg_usage_levels.sql",
+    "clean_categories": "category_fields.sql",
+    "replace_values": "leap_day_repair.sql",
+    "patch_rows": "nutrition_corrections.sql",
+    "neuron_involvement": "neuron_involvement_classes.sql",
+    "neuron_predominance": "neuron_predominance_classes.sql",
+    "duplicate_patient_records": "duplicate_registrations.sql",
+    "join_patients": "clinical_with_patients.sql",
+    "orphan_visits": "unregistered_timeline_patients.sql",
+    "join_fanout": "timeline_with_nutrition.sql",
+    "join_timeline": "timeline_with_assessments.sql",
+    "fill_forward": "peg_carried_forward.sql",
+    "peg_status_asof": "peg_status_at_assessment.sql",
+    "score_alsfrs": "alsfrs_scores.sql",
+    "stage_kings": "kings_stages.sql",
+    "kings_stage_per_visit": "kings_stages_per_visit.sql",
+    "threshold_flags": "threshold_readings.sql",
+    "empty_assessments": "unfilled_assessments.sql",
 }
 
 
