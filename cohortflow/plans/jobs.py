@@ -635,3 +635,74 @@ def registry_build(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) ->
         counts[name] = read_csv_report(spark, path, df.schema).count()
     rows = [(name, int(n)) for name, n in counts.items()]
     return spark.createDataFrame(rows, "dataset string, rows bigint")
+
+
+# -- generic table operators on the registry tables ---------------------------------------------
+
+
+def select_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Diagnostic records without the positional range of gene-test flags
+    (``estudio_genetico_c9`` to ``estudio_genetico_sod1``) and the audit
+    timestamps, unknown columns kept."""
+    df = raw(spark, root, "datos_clinicos")
+    return C.drop(df, C.union(C.span("estudio_genetico_c9", "estudio_genetico_sod1"), C.names("created_datetime", "updated_datetime")))
+
+
+def rename_columns(spark: SparkSession, root: str) -> DataFrame:
+    """The nutrition export under its cleaned column names."""
+    return C.rename(raw(spark, root, "datos_antro"), R.NUTRITION_RENAMES)
+
+
+def transform_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Respiratory visits with markers and '' cleared in every column except
+    the free-text ones (a complement of a suffix and a name selector)."""
+    df = C.rename(raw(spark, root, "fun_res"), R.RESPIRATORY_RENAMES)
+    chosen = C.but(C.union(C.ends_with("_cual"), C.names("cumplimiento_cpap"), C.names(*R.AUDIT)))
+    return C.transform(df, chosen, lambda c: clean_missing(c, empty=True))
+
+
+def relocate_columns(spark: SparkSession, root: str) -> DataFrame:
+    """The typed diagnostic records in the registry's column order (smoking
+    after the phenotypes, family history grouped by condition, onset and gene
+    classes and riluzol at the end), with the record id kept first."""
+    return R.clean_clinical(raw(spark, root, "datos_clinicos"), exclusions(spark, root), keep_id=True)
+
+
+def drop_null_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Assessment rows that have a stored patient key and visit date."""
+    df = C.rename(raw(spark, root, "esc_val_ela"), R.FUNCTIONAL_RENAMES)
+    return R.drop_null_keys(df, ["pid", "fecha_visita"]).select("id", "pid", "fecha_visita")
+
+
+def drop_empty_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Typed assessments with at least one of the 13 items answered, with
+    their raw id."""
+    typed = R.type_functional(R.prepare_functional(raw(spark, root, "esc_val_ela")), keep_ids=True, drop_empty=False)
+    return R.drop_empty_rows(typed, R.ITEMS).select("id", "pid", "fecha_visita", *R.ITEMS)
+
+
+def distinct_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct patient keys seen in any cleaned visit table (NULL one key)."""
+    functional, respiratory, nutrition = functional_table(spark, root), respiratory_table(spark, root), nutrition_table(spark, root)
+    keys = [t.select("pid") for t in (functional, respiratory, nutrition)]
+    return keys[0].unionByName(keys[1]).unionByName(keys[2]).distinct()
+
+
+def union_by_name(spark: SparkSession, root: str) -> DataFrame:
+    """The three cleaned visit tables stacked by column name, each row keeping
+    its own columns and NULL in the others, repeats kept, with its source."""
+    parts = [
+        functional_table(spark, root).withColumn("source_table", F.lit("esc_val_ela")),
+        respiratory_table(spark, root).withColumn("source_table", F.lit("fun_res")),
+        nutrition_table(spark, root).withColumn("source_table", F.lit("datos_antro")),
+    ]
+    return parts[0].unionByName(parts[1], allowMissingColumns=True).unionByName(parts[2], allowMissingColumns=True)
+
+
+def sort_nulls_last(spark: SparkSession, root: str) -> DataFrame:
+    """Nutrition visits sorted by patient and date (NULLs last), written in
+    that order and read back with each row's ``position``."""
+    df = nutrition_table(spark, root).select("pid", "fecha_visita", "peso", "estatura", "imc", "indicacion_peg", "portador_peg")
+    path = work_dir(spark, "reports", "nutrition-sorted")
+    write_report(df, path, ["pid", "fecha_visita"])
+    return read_report(spark, path, df.schema)
