@@ -50,9 +50,13 @@ def spread(df: DataFrame, min_partitions: int | None) -> DataFrame:
     ``min_partitions`` (a table stored as one large row group is read by one
     task), so that the CPU-heavy text parsing uses every core.  A scan with
     enough partitions is left as it is."""
-    if min_partitions and df.rdd.getNumPartitions() < min_partitions:
-        return df.repartition(min_partitions)
-    return df
+    if not min_partitions:
+        return df
+    try:
+        partitions = df.rdd.getNumPartitions()
+    except (AttributeError, NotImplementedError):
+        return df
+    return df.repartition(min_partitions) if partitions < min_partitions else df
 
 
 def read_table(
