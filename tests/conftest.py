@@ -38,6 +38,11 @@ def spark():
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def data_root() -> Path:
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     return data_dir("sf0.001")

@@ -83,10 +83,8 @@ def _duck(folder: str, sql: str):
 
 @pytest.mark.parametrize("name", sorted(oracle_queries()))
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
-def test_matches_duckdb(spark, name, scale):
-    from conftest import data_dir
-
-    folder = data_dir(scale)
+def test_matches_duckdb(spark, data_root, name, scale):
+    folder = str(data_root / scale)
     want = _bag(_duck(folder, oracle_queries()[name]))
     got = _bag(JOBS[name](spark, folder).collect())
     missing, extra = want - got, got - want

@@ -43,10 +43,8 @@ def kennedy(text):
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
-def notes(request):
-    from conftest import data_dir
-
-    folder = data_dir(request.param)
+def notes(request, data_root):
+    folder = str(data_root / request.param)
     table = pq.read_table(f"{folder}/datos_clinicos.parquet", columns=["id", "estudio_genetico_otro"]).to_pylist()
     return folder, table
 
