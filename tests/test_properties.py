@@ -158,3 +158,52 @@ def test_value_audit_counts_add_up(spark, small_dir):
     assert rejected == Counter({(r.table_name, r.column_name): r.n_rejected for r in audit if r.n_rejected})
     by_table = {r.table_name: r.n_rows for r in audit}
     assert by_table["esc_val_ela"] == tables["esc_val_ela"].dropna(subset=["pid", "fecha_visita_esc_val_ela"]).count()
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_link_patients_on_registry_tables(spark, data_root, scale):
+    patients = jobs.patients_table(spark, str(data_root / scale))
+    rows = [(r.pid, r.nhc, r.cip) for r in patients.select("pid", "nhc", "cip").collect()]
+    parent = {}
+
+    def find(x):
+        parent.setdefault(x, x)
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for pid, nhc, cip in rows:
+        if pid is None:
+            continue
+        find(("p", pid))
+        for key in ([("n", nhc)] if nhc is not None else []) + ([("c", cip)] if cip else []):
+            a, b = find(("p", pid)), find(key)
+            if a != b:
+                parent[a] = b
+    groups = defaultdict(set)
+    for pid, *_ in rows:
+        if pid is not None:
+            groups[find(("p", pid))].add(pid)
+    want = {p: (min(g), len(g)) for g in groups.values() for p in g}
+    got = {r.pid: (r.group_id, r.group_size) for r in link_patients(patients).collect()}
+    assert got == want
+
+
+def test_latest_status_is_each_patients_last_date(spark, small_dir):
+    scored = jobs.scored(spark, small_dir).collect()
+    last = {}
+    for r in scored:
+        if r.fecha_visita is not None:
+            last[r.pid] = max(last.get(r.pid, r.fecha_visita), r.fecha_visita)
+    want = Counter((r.pid, r.fecha_visita, r.portador_peg, r.alsfrs_total, r.kings_c, r.mitos) for r in scored if r.fecha_visita is not None and r.fecha_visita == last[r.pid])
+    assert Counter(map(tuple, A.latest_status(jobs.scored(spark, small_dir)).collect())) == want
+
+
+def test_yearly_visit_exports(spark, small_dir):
+    kennedy = jobs.kennedy_visits_report(spark, small_dir).collect()
+    assert all(r.fecha_visita.year == 2022 and r.estudio_gen_kennedy in ("Normal", "Alterado") for r in kennedy)
+    visits = jobs.ame_visits_report(spark, small_dir).collect()
+    in_year = jobs.filter_year(spark, small_dir).collect()
+    assert {(r.pid, r.fecha_visita) for r in visits} == {(r.pid, r.fecha_visita) for r in in_year}
+    assert all(r.has_functional or r.has_respiratory or r.has_nutrition for r in visits)
