@@ -10,11 +10,12 @@ progress without losing or repeating output:
   micro-batch into a change log keyed by batch id (a replayed batch
   overwrites its own partition); the current table is the latest change per
   patient;
-* scored assessments are recomputed after every micro-batch for the patient
-  buckets the batch touched, from a landing table of every arrived row that
-  is partitioned by (bucket, batch).  The whole-table King's terms are kept
-  as one summary row per bucket and resolved when the table is read, because
-  any arriving row can change them for every patient.
+* scored assessments are recomputed after every micro-batch for the patients
+  in the batch, from their whole history in a landing table of every arrived
+  row partitioned by (bucket, batch), and only the buckets holding those
+  patients are rewritten.  The whole-table King's terms are kept as one
+  summary row per patient and resolved when the table is read, because any
+  arriving row can change them for every patient.
 """
 
 from __future__ import annotations
@@ -93,10 +94,11 @@ def read_first_visits(spark: SparkSession, changes: str) -> DataFrame:
 
 
 def envelope(raw: DataFrame, source: str, buckets: int) -> DataFrame:
-    """A raw visit row as ``(source, bucket, payload)``: one stream can then
-    carry all three tables.  Rows of one patient share a bucket."""
+    """A raw visit row as ``(source, pid, bucket, payload)``: one stream can
+    then carry all three tables.  Rows of one patient share a bucket."""
     return raw.select(
         F.lit(source).alias("source"),
+        F.col("pid"),
         F.pmod(F.xxhash64("pid"), F.lit(buckets)).cast("int").alias("bucket"),
         F.to_json(F.struct(*[F.col(c) for c in raw.columns]), {"ignoreNullFields": "false"}).alias("payload"),
     )
@@ -109,6 +111,25 @@ def unwrap(landing: DataFrame, source: str, columns: list[str]) -> DataFrame:
     return rows.select(*[F.col(f"r.`{c}`").alias(c) for c in columns])
 
 
+def _same_pid(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
+    keys = right.select(F.col("pid").alias("_pid")).distinct()
+    return left.join(keys, left["pid"].eqNullSafe(keys["_pid"]), how).drop("_pid")
+
+
+def _replace_buckets(spark: SparkSession, kept: DataFrame, fresh: DataFrame, path: str, staging: str) -> None:
+    """Rewrite the touched bucket partitions of ``path`` as ``kept`` (rows of
+    untouched patients) plus ``fresh``, staged first because a table cannot be
+    overwritten while it is read."""
+    kept.unionByName(fresh).write.mode("overwrite").partitionBy("bucket").parquet(staging)
+    spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def start_scores(
     stream: DataFrame,
     root: str,
@@ -118,8 +139,12 @@ def start_scores(
     buckets: int,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """After every micro-batch, land the arrived rows and rewrite the scored
-    rows and King's summaries of the patient buckets the batch touched."""
+    """After every micro-batch, land the arrived rows, recompute the scored
+    rows and King's summaries of the patients in the batch from their whole
+    landed history, and rewrite the buckets holding them; other patients'
+    stored rows are kept as they are.  A replayed batch lands into its own
+    partition again and recomputes the same patients, so the result is the
+    same."""
     landing_path, scored_path, summary_path = f"{root}/landing", f"{root}/scored", f"{root}/kings_terms"
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -134,7 +159,8 @@ def start_scores(
         touched = [r.bucket for r in batch.select("bucket").distinct().collect()]
         if not touched:
             return
-        landing = spark.read.parquet(landing_path).where(F.col("bucket").isin(*touched))
+        arrived = spark.read.parquet(f"{landing_path}/bucket=*/batch_id={batch_id}")
+        landing = _same_pid(spark.read.parquet(landing_path).where(F.col("bucket").isin(*touched)), arrived, "left_semi")
         rows = {s: unwrap(landing, s, columns[s]) for s in VISIT_TABLES}
         functional = R.clean_functional(rows["esc_val_ela"], keep_ids=True)
         respiratory = R.clean_respiratory(rows["fun_res"], patches)
@@ -145,18 +171,23 @@ def start_scores(
         )
         aligned = aligned.withColumns(S.alsfrs_subscores("portador_peg")).withColumn("mitos", S.mitos_stage())
         staged = f"{root}/staging/batch={batch_id}"
-        aligned.write.mode("overwrite").parquet(staged)
-        aligned = spark.read.parquet(staged)
+        aligned.write.mode("overwrite").parquet(f"{staged}/aligned")
+        aligned = spark.read.parquet(f"{staged}/aligned")
         b, u = S.bulbar_deficit(), S.upper_deficit()
-        summary = aligned.groupBy("bucket").agg(
+        summary = aligned.groupBy("bucket", "pid").agg(
             F.coalesce(F.bool_or(b), F.lit(False)).alias("b_true"),
             F.count_if(b.isNull()).alias("b_null"),
             F.coalesce(F.bool_or(u), F.lit(False)).alias("u_true"),
             F.count_if(u.isNull()).alias("u_null"),
         )
-        kept = R.drop_empty_rows(aligned, R.ITEMS).select(*[c for c in R.SCORED_COLUMNS if c != "kings_c"], "bucket")
-        for df, path in ((kept, scored_path), (summary, summary_path)):
-            df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
+        scored = R.drop_empty_rows(aligned, R.ITEMS).select(*[c for c in R.SCORED_COLUMNS if c != "kings_c"], "bucket")
+        for fresh, path, name in ((scored, scored_path, "scored"), (summary, summary_path, "terms")):
+            if _exists(spark, path):
+                old = spark.read.parquet(path).where(F.col("bucket").isin(*touched))
+                kept = _same_pid(old, arrived, "left_anti").select(*fresh.columns)
+            else:
+                kept = fresh.limit(0)
+            _replace_buckets(spark, kept, fresh, path, f"{staged}/{name}")
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -165,7 +196,7 @@ def start_scores(
 
 def read_scores(spark: SparkSession, root: str) -> DataFrame:
     """The scored assessments table with the King's stage resolved from the
-    per-bucket summaries (one small aggregate, used as a scalar)."""
+    per-patient summaries (one small aggregate, used as a scalar)."""
     scored = spark.read.parquet(f"{root}/scored")
     terms = spark.read.parquet(f"{root}/kings_terms")
 
