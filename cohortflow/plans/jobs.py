@@ -30,6 +30,7 @@ from cohortflow.functions import vocab as V
 from cohortflow.operators import columns as C
 from cohortflow.operators.components import link_patients
 from cohortflow.operators.joins import left_join
+from cohortflow.operators import rows as row_ops
 from cohortflow.operators.rows import delete_rows, in_year, patch_rows
 from cohortflow.operators.versions import latest_versions
 from cohortflow.operators.windows import fill_forward
@@ -671,14 +672,14 @@ def relocate_columns(spark: SparkSession, root: str) -> DataFrame:
 def drop_null_keys(spark: SparkSession, root: str) -> DataFrame:
     """Assessment rows that have a stored patient key and visit date."""
     df = C.rename(raw(spark, root, "esc_val_ela"), R.FUNCTIONAL_RENAMES)
-    return R.drop_null_keys(df, ["pid", "fecha_visita"]).select("id", "pid", "fecha_visita")
+    return row_ops.drop_null_keys(df, ["pid", "fecha_visita"]).select("id", "pid", "fecha_visita")
 
 
 def drop_empty_rows(spark: SparkSession, root: str) -> DataFrame:
     """Typed assessments with at least one of the 13 items answered, with
     their raw id."""
     typed = R.type_functional(R.prepare_functional(raw(spark, root, "esc_val_ela")), keep_ids=True, drop_empty=False)
-    return R.drop_empty_rows(typed, R.ITEMS).select("id", "pid", "fecha_visita", *R.ITEMS)
+    return row_ops.drop_empty_rows(typed, R.ITEMS).select("id", "pid", "fecha_visita", *R.ITEMS)
 
 
 def distinct_keys(spark: SparkSession, root: str) -> DataFrame:
