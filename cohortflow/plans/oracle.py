@@ -51,6 +51,9 @@ SQL_FILES = {
     "kings_stage_per_visit": "kings_stages_per_visit.sql",
     "threshold_flags": "threshold_readings.sql",
     "empty_assessments": "unfilled_assessments.sql",
+    "functional_scores": "scored_assessments.sql",
+    "latest_functional_status": "latest_scored_assessments.sql",
+    "clean_functional": "typed_assessments.sql",
 }
 
 
