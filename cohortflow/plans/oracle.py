@@ -54,6 +54,7 @@ SQL_FILES = {
     "functional_scores": "scored_assessments.sql",
     "latest_functional_status": "latest_scored_assessments.sql",
     "clean_functional": "typed_assessments.sql",
+    "clean_respiratory": "typed_respiratory_visits.sql",
 }
 
 
