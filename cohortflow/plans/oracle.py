@@ -55,6 +55,7 @@ SQL_FILES = {
     "latest_functional_status": "latest_scored_assessments.sql",
     "clean_functional": "typed_assessments.sql",
     "clean_respiratory": "typed_respiratory_visits.sql",
+    "clean_nutrition": "typed_nutrition_visits.sql",
 }
 
 
