@@ -56,6 +56,9 @@ SQL_FILES = {
     "clean_functional": "typed_assessments.sql",
     "clean_respiratory": "typed_respiratory_visits.sql",
     "clean_nutrition": "typed_nutrition_visits.sql",
+    "filter_year": "timeline_visits_in_year.sql",
+    "cohort_reports_by_year": "cohort_reports_every_year.sql",
+    "registry_build": "registry_dataset_rows.sql",
 }
 
 
