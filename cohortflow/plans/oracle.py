@@ -59,6 +59,8 @@ SQL_FILES = {
     "filter_year": "timeline_visits_in_year.sql",
     "cohort_reports_by_year": "cohort_reports_every_year.sql",
     "registry_build": "registry_dataset_rows.sql",
+    "unmatched_patches": "unmatched_corrections.sql",
+    "unparseable_values_audit": "parsed_value_audit.sql",
 }
 
 
