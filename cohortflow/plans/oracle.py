@@ -61,6 +61,9 @@ SQL_FILES = {
     "registry_build": "registry_dataset_rows.sql",
     "unmatched_patches": "unmatched_corrections.sql",
     "unparseable_values_audit": "parsed_value_audit.sql",
+    "classify_keywords": "genetics_keywords.sql",
+    "gene_atxn2": "atxn2_results.sql",
+    "gene_kennedy": "kennedy_results.sql",
 }
 
 
