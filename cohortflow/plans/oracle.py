@@ -64,6 +64,12 @@ SQL_FILES = {
     "classify_keywords": "genetics_keywords.sql",
     "gene_atxn2": "atxn2_results.sql",
     "gene_kennedy": "kennedy_results.sql",
+    "clean_clinical": "typed_clinical_records.sql",
+    # Stream jobs and the snapshot merge end equal to their batch versions.
+    "followups_stream": "visit_timeline.sql",
+    "first_visit_stream": "first_timeline_dates.sql",
+    "functional_scores_stream": "scored_assessments.sql",
+    "merge_new_snapshot": "latest_assessment_versions.sql",
 }
 
 

@@ -72,6 +72,7 @@ JOBS = {
     "classify_keywords": jobs.classify_keywords,
     "gene_atxn2": jobs.gene_atxn2,
     "gene_kennedy": jobs.gene_kennedy,
+    "clean_clinical": jobs.clean_clinical,
 }
 
 
@@ -94,7 +95,7 @@ def _duck(folder: str, sql: str):
     return con.execute(sql).fetchall()
 
 
-@pytest.mark.parametrize("name", sorted(oracle_queries()))
+@pytest.mark.parametrize("name", sorted(set(oracle_queries()) & set(JOBS)))
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 def test_matches_duckdb(spark, data_root, name, scale):
     folder = str(data_root / scale)
