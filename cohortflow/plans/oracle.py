@@ -65,6 +65,14 @@ SQL_FILES = {
     "gene_atxn2": "atxn2_results.sql",
     "gene_kennedy": "kennedy_results.sql",
     "clean_clinical": "typed_clinical_records.sql",
+    "scan_table": "stored_assessments.sql",
+    "select_columns": "clinical_without_test_flags.sql",
+    "rename_columns": "nutrition_renamed.sql",
+    "transform_columns": "respiratory_markers_cleared.sql",
+    "drop_null_keys": "keyed_assessments.sql",
+    "drop_empty_rows": "answered_assessments.sql",
+    "distinct_keys": "visit_patient_keys.sql",
+    "impute_bmi": "imputed_bmi.sql",
     # Stream jobs and the snapshot merge end equal to their batch versions.
     "followups_stream": "visit_timeline.sql",
     "first_visit_stream": "first_timeline_dates.sql",
