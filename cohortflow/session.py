@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -55,7 +54,4 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     """A folder for tables that jobs write and read back: ``cohortflow.work.dir``
     if set, else a ``cohortflow`` folder under the checkpoint folder."""
     base = spark.conf.get(WORK_DIR_CONF, None) or f"{checkpoint_dir(spark)}/cohortflow"
-    path = "/".join([base.rstrip("/"), *parts])
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    return "/".join([base.rstrip("/"), *parts])
