@@ -3,18 +3,42 @@ that holds them and returns its whole result."""
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortflow.llm import simhash
+from cohortflow.llm import simhash, token_counts, token_files
 from cohortflow.sources.tables import table_path
 
+WORD_VOCABULARY = "word_bpe_49k.json"
+PIECE_VOCABULARY = "piece_bpe_32k.model"
+CONTEXT_TOKENS = 4096
+
 
 def read(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def vocabulary(name: str, folder: str | None = None) -> bytes:
+    """A vocabulary file's content, which tasks get with their code; the folder
+    defaults to the environment variable ``TOKENIZER_DIR``."""
+    return Path(folder or os.environ["TOKENIZER_DIR"], name).read_bytes()
+
+
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     found = simhash.near_duplicates(read(spark, root, "documents"))
     return found.select("doc_id", simhash.as_hex("fingerprint").alias("fingerprint"), "component_id")
+
+
+def document_token_files(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Token ids of every document, written to flat files and read back."""
+    files = token_files.write_token_files(read(spark, root, "documents"), vocabulary(WORD_VOCABULARY, tokenizers).decode(), end_id=1)
+    return token_files.read_token_files(files)
+
+
+def document_token_counts(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds the context."""
+    return token_counts.document_token_counts(read(spark, root, "documents"), vocabulary(PIECE_VOCABULARY, tokenizers), CONTEXT_TOKENS)
