@@ -9,12 +9,13 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortflow.llm import simhash, token_counts, token_files
+from cohortflow.llm import decontaminate, licenses, mixing, pages, quality, simhash, token_counts, token_files, toxicity
 from cohortflow.sources.tables import table_path
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 4096
+LANGUAGE_WEIGHTS = {"en": 0.52, "fr": 0.16, "de": 0.16, "es": 0.16}  # shares of all words
 
 
 def read(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -42,3 +43,44 @@ def document_token_files(spark: SparkSession, root: str, tokenizers: str | None
 def document_token_counts(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds the context."""
     return token_counts.document_token_counts(read(spark, root, "documents"), vocabulary(PIECE_VOCABULARY, tokenizers), CONTEXT_TOKENS)
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Rule statistics and quality verdict of every document."""
+    found = quality.document_quality(read(spark, root, "documents"), read(spark, root, "labels"))
+    return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity score of every document.  A third of the ids, by checksum, is
+    held out from learning to measure the accuracy."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    scored = toxicity.document_toxicity(read(spark, root, "documents"), read(spark, root, "labels"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that contain a benchmark item, with the best matching place."""
+    return decontaminate.contaminated_documents(read(spark, root, "documents"), read(spark, root, "benchmark"))
+
+
+def language_mixture(docs: DataFrame) -> mixing.Mixture | None:
+    """Rates that bring the corpus to ``LANGUAGE_WEIGHTS``.  Texts with a known
+    language teach the classifier; mixed texts count for each of theirs."""
+    return mixing.fit_mixture(docs, docs.withColumnRenamed("lang", "domain"), LANGUAGE_WEIGHTS)
+
+
+def document_rates(spark: SparkSession, root: str) -> DataFrame:
+    """How often to take each document so that languages reach their weights."""
+    docs = read(spark, root, "documents")
+    return mixing.document_rates(docs, language_mixture(docs)).select("doc_id", "_mix.*")
+
+
+def license_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Licence notices in every document."""
+    return licenses.license_notices(read(spark, root, "documents"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every web page."""
+    return pages.page_texts(read(spark, root, "pages")).select("page_id", "url", "text", "n_chars")

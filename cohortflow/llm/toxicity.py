@@ -75,21 +75,21 @@ class WordClassifier:
         return [float(1 / (1 + np.exp(-self.constant - sum(self.weights[f] for f in sorted(fs))))) for fs in found]
 
 
-def without_near_copies(docs: list[list[str]]) -> list[list[str]]:
+def without_near_copies(docs: list[str]) -> list[str]:
     """Documents less those that share four fifths of their traits with an
     earlier one, so that copied text does not count as evidence many times."""
     rows = np.zeros((len(docs), HASHED_TRAITS), np.float32)
     for row, doc in enumerate(docs):
-        rows[row, [crc32(t.encode()) % HASHED_TRAITS for t in doc]] = 1
+        rows[row, [crc32(t.encode()) % HASHED_TRAITS for t in traits(doc)]] = 1
     sizes, shared = rows.sum(axis=1), rows @ rows.T
     alike = np.tril(shared >= 0.8 * (sizes[:, None] + sizes[None, :] - shared), -1).any(axis=1)
     return [doc for doc, copy in zip(docs, alike) if not copy]
 
 
-def telling_traits(toxic: list[list[str]], unlabelled: list[list[str]]) -> list[str]:
+def telling_traits(toxic: list[str], unlabelled: list[str]) -> list[str]:
     """Traits whose presence tells toxic documents apart, in few or all of them:
     the largest difference of presence in standard errors."""
-    inside, outside = Counter(w for d in toxic for w in d), Counter(w for d in unlabelled for w in d)
+    inside, outside = Counter(t for d in toxic for t in traits(d)), Counter(t for d in unlabelled for t in traits(d))
 
     def gain(word: str) -> float:
         p, q = inside[word] / len(toxic), outside[word] / max(1, len(unlabelled))
@@ -98,24 +98,24 @@ def telling_traits(toxic: list[list[str]], unlabelled: list[list[str]]) -> list[
     return sorted(inside, key=lambda w: (-gain(w), w))[:FEATURES]
 
 
-def fit_positive_unlabelled(toxic: list[list[str]], unlabelled: list[list[str]], prior: float) -> WordClassifier:
-    """Minimise the non-negative risk for documents given as lists of traits."""
+def fit_positive_unlabelled(toxic: list[str], unlabelled: list[str], prior: float) -> WordClassifier:
+    """Minimise the non-negative risk over the given texts."""
     prior = min(max(prior, 1e-4), 0.5)
     constant = float(np.log(prior / (1 - prior)))
     if not toxic:
         return WordClassifier(constant)
     toxic = without_near_copies(toxic)
     chosen = telling_traits(toxic, unlabelled)
-    place = {w: n for n, w in enumerate(chosen)}
+    place = {t: n for n, t in enumerate(chosen)}
 
-    def matrix(docs: list[list[str]]) -> np.ndarray:
+    def matrix(docs: list[str]) -> np.ndarray:
         out = np.zeros((len(docs), len(chosen) + 1), np.float32)
         out[:, -1] = 1
         for row, doc in enumerate(docs):
-            out[row, [place[w] for w in doc if w in place]] = 1
+            out[row, [place[t] for t in traits(doc) if t in place]] = 1
         return out
 
-    p, u = matrix(toxic), matrix(unlabelled or [[]])
+    p, u = matrix(toxic), matrix(unlabelled or [""])
     weights = np.zeros(len(chosen) + 1, np.float32)
     weights[-1] = constant
     mean, square = np.zeros_like(weights), np.zeros_like(weights)
@@ -128,7 +128,7 @@ def fit_positive_unlabelled(toxic: list[list[str]], unlabelled: list[list[str]],
         slope[:-1] += PENALTY * prior * weights[:-1]
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         weights -= LEARNING_RATE * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
-    return WordClassifier(float(weights[-1]), {w: float(x) for w, x in zip(chosen, weights)})
+    return WordClassifier(float(weights[-1]), {t: float(x) for t, x in zip(chosen, weights)})
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> WordClassifier:
@@ -137,9 +137,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, learn: Column, id_col: str
     taken by a hash of the id.  The class prior is the labelled toxic share.
     Without any confirmed document every score is that of a missing signal."""
 
-    @F.pandas_udf("array<string>")
-    def found_traits(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: sorted(traits(t)))
+    @F.pandas_udf("string")
+    def distinct_words(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: " ".join(sorted(words_of(t))))
 
     known = labels.where(learn).groupBy(F.col(id_col).alias("id")).agg(F.max(label_col).alias("toxic"))
     share = known.agg(F.avg("toxic")).first()[0] or 0.0
@@ -148,7 +148,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, learn: Column, id_col: str
     texts = docs.where(learn).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     others = F.broadcast(texts.select("id").orderBy(rank, "id").limit(FIT_UNLABELLED))
     toxic, unlabelled = (
-        [r.traits for r in texts.join(ids, "id", "left_semi").select("id", found_traits("text").alias("traits")).sort("id", "traits").collect()]
+        [r.words for r in texts.join(ids, "id", "left_semi").select("id", distinct_words("text").alias("words")).sort("id", "words").collect()]
         for ids in (confirmed, others)
     )
     return fit_positive_unlabelled(toxic, unlabelled, share)
