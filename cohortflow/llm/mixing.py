@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from cohortflow.sources.staging import Staging
 
-FIT_ROWS = 8_000  # labelled documents that the classifier is fitted on
+FIT_ROWS = 4_000  # labelled documents that the classifier is fitted on
 FEATURES = 600
 STEPS = 300
 TOLERANCE = 0.001  # relative change of the totals at which the steps end
@@ -39,33 +39,38 @@ class DomainClassifier:
     places: dict[str, int]
     weights: np.ndarray
 
-    def shares(self, words: list[str]) -> np.ndarray:
-        out = np.zeros(len(self.places) + 1)
-        out[-1] = 1
-        known = [n for w in words if (n := self.places.get(w)) is not None]
-        np.add.at(out, known, 1 / max(1, len(known)))
-        return out
+    def known(self, words: list[str]) -> list[int]:
+        return [n for w in words if (n := self.places.get(w)) is not None]
 
-    def posteriors(self, rows: np.ndarray) -> np.ndarray:
-        z = rows @ self.weights
-        odds = np.exp(z - z.max(axis=1, keepdims=True))
-        return odds / odds.sum(axis=1, keepdims=True)
+    def posteriors(self, words: list[str]) -> np.ndarray:
+        """The probabilities of the domains; the last weights are constants."""
+        found = self.known(words)
+        z = self.weights[-1] + (self.weights[found].mean(axis=0) if found else 0)
+        return softmax(z[None, :])[0]
+
+
+def softmax(z: np.ndarray) -> np.ndarray:
+    odds = np.exp(z - z.max(axis=1, keepdims=True))
+    return odds / odds.sum(axis=1, keepdims=True)
 
 
 def fit_domains(texts: list[str], domains: list[str]) -> DomainClassifier:
     """Fit on labelled texts; words count by the documents they are in."""
     names = sorted(set(domains))
-    words = [t.lower().split() for t in texts]
-    seen = Counter(w for ws in words for w in set(ws))
+    seen = Counter(w for t in texts for w in set(t.lower().split()))
     chosen = sorted(seen, key=lambda w: (-seen[w], w))[:FEATURES]
     model = DomainClassifier(names, {w: n for n, w in enumerate(chosen)}, np.zeros((len(chosen) + 1, len(names))))
-    rows = np.array([model.shares(ws) for ws in words])
+    rows = np.zeros((len(texts), len(chosen) + 1))
+    for row, text in zip(rows, texts):
+        found = model.known(text.lower().split())
+        np.add.at(row, found, 1 / max(1, len(found)))
+    rows[:, -1] = 1
     truth = (np.array(domains)[:, None] == np.array(names)[None, :]).astype(float)
     scale = np.sqrt((rows**2).mean(axis=0)) + 1e-6
     scaled = rows / scale
     step = 4 / np.linalg.norm(scaled.T @ scaled / len(rows), 2)
     for _ in range(STEPS):
-        model.weights += step * (scaled.T @ (truth - model.posteriors(rows)) / len(rows)) / scale[:, None]
+        model.weights += step * (scaled.T @ (truth - softmax(rows @ model.weights)) / len(rows)) / scale[:, None]
     return model
 
 
@@ -96,12 +101,11 @@ def _describe(text: Column | str, classifier: DomainClassifier) -> Column:
 
     @F.pandas_udf("n_tokens long, posteriors array<double>")
     def of(texts: pd.Series) -> pd.DataFrame:
-        tokens, rows = [], []
+        rows = []
         for text in texts:
             words = (text or "").lower().split()
-            tokens.append(len(words))
-            rows.append(classifier.shares(words))
-        return pd.DataFrame({"n_tokens": tokens, "posteriors": list(classifier.posteriors(np.array(rows)))}) if rows else pd.DataFrame({"n_tokens": [], "posteriors": []})
+            rows.append((len(words), classifier.posteriors(words)))
+        return pd.DataFrame(rows, columns=["n_tokens", "posteriors"])
 
     return of(text)
 
