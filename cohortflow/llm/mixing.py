@@ -96,16 +96,17 @@ class Mixture:
     targets: dict[str, float]
 
 
-def _describe(text: Column | str, classifier: DomainClassifier) -> Column:
-    """Struct column: a text's words and posteriors; an empty text has neither."""
+def _describe(text: Column | str, classifier: DomainClassifier, rates: Rates) -> Column:
+    """Struct column with a text's rate, words and posteriors."""
 
-    @F.pandas_udf("n_tokens long, posteriors array<double>")
+    @F.pandas_udf("rate double, n_tokens long, posteriors array<double>")
     def of(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for text in texts:
             words = (text or "").lower().split()
-            rows.append((len(words), classifier.posteriors(words)))
-        return pd.DataFrame(rows, columns=["n_tokens", "posteriors"])
+            posteriors = classifier.posteriors(words)
+            rows.append((rates.of(posteriors[None, :])[0], len(words), posteriors))
+        return pd.DataFrame(rows, columns=["rate", "n_tokens", "posteriors"])
 
     return of(text)
 
@@ -128,7 +129,7 @@ def fit_mixture(
     if not rows:
         return None
     classifier = fit_domains([r.text for r in rows], [r.domain for r in rows])
-    table = Staging(docs.sparkSession, "mixture").write(docs.select(_describe(text_col, classifier).alias("d")).select("d.*"))
+    table = Staging(docs.sparkSession, "mixture").write(docs.select(_describe(text_col, classifier, Rates(least_rate)).alias("d")).select("d.*"))
     rates = Rates(least_rate)
 
     def taken() -> Column:
@@ -170,14 +171,10 @@ def document_rates(docs: DataFrame, mixture: Mixture | None, id_col: str = "doc_
     if mixture is None:
         return docs.withColumn("_mix", F.struct(F.lit(1.0).alias("rate"), F.lit(1).alias("copies"), F.lit(None).cast("long").alias("n_tokens"), F.array().cast("array<double>").alias("posteriors")))
 
-    @F.pandas_udf("double")
-    def rate_of(posteriors: pd.Series) -> pd.Series:
-        return pd.Series(mixture.rates.of(np.array(posteriors.tolist()).reshape(len(posteriors), len(mixture.classifier.domains))))
-
-    described = docs.withColumn("_mix", _describe(text_col, mixture.classifier)).withColumn("_rate", rate_of("_mix.posteriors"))
     chance = F.pmod(F.xxhash64(F.col(id_col), F.lit("copies")), F.lit(1 << 30)) / (1 << 30)
-    mix = F.struct(F.col("_rate").alias("rate"), F.floor(F.col("_rate") + chance).cast("int").alias("copies"), "_mix.n_tokens", "_mix.posteriors")
-    return described.withColumn("_mix", mix).drop("_rate")
+    copies = F.floor(F.col("_mix.rate") + chance).cast("int").alias("copies")
+    described = docs.withColumn("_mix", _describe(text_col, mixture.classifier, mixture.rates))
+    return described.withColumn("_mix", F.struct("_mix.rate", copies, "_mix.n_tokens", "_mix.posteriors"))
 
 
 def mixed(docs: DataFrame, mixture: Mixture | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -17,6 +17,7 @@ import json
 import os
 import uuid
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -29,35 +30,50 @@ from tokenizers import Tokenizer
 
 from cohortflow.sources.staging import Staging
 
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 500_000  # in each of two generations
 READ_ROWS = 4096
+LATIN_END = "\u0250"  # letters before it are composed and change case one by one
+# Byte-level vocabularies write printable bytes as themselves, others from 256 on.
+PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_SIGNS = {b: 256 + n for n, b in enumerate(b for b in range(256) if b not in PRINTABLE)}
 FILE_SCHEMA = "part int, path string, item_type string, n_docs long, n_tokens long"
 
 
 class WordIds(dict):
     """Token ids by word, as packed integers, for tokenizers that treat words
-    one by one and ignore case."""
+    one by one and ignore case.  When the dictionary is full, its words become
+    the old generation; those still in use move back, the others go next time."""
 
     def __init__(self, tokenizer: Tokenizer, item_type: str):
-        self.tokenizer, self.item_type = tokenizer, item_type
+        self.tokenizer, self.model, self.old = tokenizer, tokenizer.model, {}
+        self.code = np.dtype(item_type).char
 
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= CACHED_WORDS:
+            self.old = dict(self)
             self.clear()
-        core = word.rstrip(b".,")
-        if core != word and core[-1:].isalnum():  # no token spans letters and punctuation
-            found = self[core] + self[word[len(core) :]]
-        elif word.isalpha() and word != word.lower():
-            found = self[word.lower()]
-        elif word.isalpha():
-            found = self.pack([t.id for t in self.tokenizer.model.tokenize(word.decode())])
-        else:
-            found = self.pack(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids)
+        if (found := self.old.get(word)) is None:
+            found = self._encode(word)
         self[word] = found
         return found
 
+    def _encode(self, word: bytes) -> bytes:
+        if word.isalpha():  # ASCII letters
+            small = word.lower()
+            return self.pack([t.id for t in self.model.tokenize(word.decode())]) if small == word else self[small]
+        text = word.decode()
+        core = text.rstrip(".,")
+        if core != text and core[-1:].lower().isalpha() and core[-1] < LATIN_END:  # no token spans letters and punctuation
+            return self[core.encode()] + self[text[len(core) :].encode()]
+        if not text.isalpha() or max(text) >= LATIN_END:
+            return self.pack(self.tokenizer.encode(text, add_special_tokens=False).ids)
+        if text != text.lower():
+            return self[text.lower().encode()]
+        # plain letters are one unit, so the model can be asked without the steps before it
+        return self.pack([t.id for t in self.model.tokenize(word.decode("latin-1").translate(BYTE_SIGNS))])
+
     def pack(self, ids: list[int]) -> bytes:
-        return np.array(ids, self.item_type).tobytes()
+        return array(self.code, ids).tobytes()
 
 
 def _ignores_space_and_case(config: dict) -> bool:
@@ -70,13 +86,13 @@ def _ignores_space_and_case(config: dict) -> bool:
 
 
 @lru_cache(4)
-def encoder(tokenizer_json: str, item_type: str) -> Callable[[str], bytes]:
-    """A function from a text to its packed token ids, without added tokens."""
+def encoder(tokenizer_json: str, item_type: str) -> Callable[[bytes], bytes]:
+    """A function from a UTF-8 text to its packed token ids, without added tokens."""
     tokenizer = Tokenizer.from_str(tokenizer_json)
     words = WordIds(tokenizer, item_type)
     if _ignores_space_and_case(json.loads(tokenizer_json)):
-        return lambda text: b"".join(map(words.__getitem__, text.encode().split()))
-    return lambda text: words.pack(tokenizer.encode(text, add_special_tokens=False).ids)
+        return lambda text: b"".join(map(words.__getitem__, text.split()))
+    return lambda text: words.pack(tokenizer.encode(text.decode(), add_special_tokens=False).ids)
 
 
 def mounted(folder: str) -> str:
@@ -119,7 +135,7 @@ def write_token_files(
         if n_docs:
             yield pd.DataFrame([(part, path, item_type, n_docs, n_bytes // len(end))], columns=["part", "path", "item_type", "n_docs", "n_tokens"])
 
-    rows = docs.select(F.coalesce(F.col(id_col), F.lit(-(2**63))).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    rows = docs.select(F.coalesce(F.col(id_col), F.lit(-(2**63))).alias("id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
     files = staging.write(rows.repartitionByRange("id").sortWithinPartitions("id").mapInPandas(write, FILE_SCHEMA))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row per file
     return files.withColumn("start", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)))

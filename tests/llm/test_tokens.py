@@ -15,7 +15,7 @@ from cohortflow.llm.chat import Template, format_turns, read_conversations
 from cohortflow.llm.token_counts import blocks, count_tokens, document_token_counts
 from cohortflow.llm.token_files import encoder, mounted, read_token_files, write_token_files
 
-PARTS = "the|ing| |  |\n|a|é|1|23|日本|▁|<s>|</s>|<0x41>|🙂|\x00|\t|...|'s|it's.|THE|Σ|x.|X,|9.|..|!|://|===|aaaa|ß|<|endoftext|>|\x85|\xa0|́".split("|")
+PARTS = "İ|K|ŉ|ª|²|Élan.|Ÿ,|…|the|ing| |  |\n|a|é|1|23|日本|▁|<s>|</s>|<0x41>|🙂|\x00|\t|...|'s|it's.|THE|Σ|x.|X,|9.|..|!|://|===|aaaa|ß|<|endoftext|>|\x85|\xa0|́".split("|")
 
 
 def random_texts(count: int) -> list[str]:
@@ -50,7 +50,7 @@ def test_encoder_equals_the_library(vocabulary, name):
     text = vocabulary(name).decode()
     encode, library = encoder(text, "<u4"), Tokenizer.from_str(text)
     for t in random_texts(3000):
-        assert np.frombuffer(encode(t), "<u4").tolist() == library.encode(t, add_special_tokens=False).ids
+        assert np.frombuffer(encode(t.encode()), "<u4").tolist() == library.encode(t, add_special_tokens=False).ids
 
 
 def test_files_hold_every_document_in_order(spark, vocabulary):
