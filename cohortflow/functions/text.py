@@ -1,68 +1,41 @@
-"""Folding of Latin text to plain ASCII with built-in Spark expressions.
+"""Folding of Latin text to plain ASCII.
 
-The folding table is built once on the driver from a rule: every letter of
-the Latin blocks whose compatibility decomposition is an ASCII base letter
-plus combining marks maps to that base (``À`` to ``A``, ``ǅ`` to ``Dz``).
-Letters and punctuation that do not decompose are listed explicitly below.
-The table is then applied with ``translate`` and ``replace``, which run in
-codegen on the executors.
+The folds are those of the Unicode CLDR Latin-ASCII transliteration.  Its
+implementation ships with Spark, so the table of changed characters is taken from
+it once on the driver and applied with built-in expressions.
 """
 
 from __future__ import annotations
 
-import unicodedata
 from functools import lru_cache
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-# Latin blocks scanned by the decomposition rule.
-LATIN_RANGES = ((0x00C0, 0x024F), (0x1E00, 0x1EFF))
-
-# Letters without a decomposition, and typographic punctuation, with their
-# conventional ASCII spelling.
-EXTRA_FOLDS = {
-    "Æ": "AE", "æ": "ae", "Ð": "D", "ð": "d", "Ø": "O", "ø": "o", "Þ": "TH", "þ": "th",
-    "ß": "ss", "ẞ": "SS", "Đ": "D", "đ": "d", "Ħ": "H", "ħ": "h", "ı": "i", "ĸ": "q",
-    "Ŀ": "L", "ŀ": "l", "Ł": "L", "ł": "l", "ŉ": "'n", "Ŋ": "N", "ŋ": "n", "Œ": "OE",
-    "œ": "oe", "Ŧ": "T", "ŧ": "t", "ſ": "s", "ƀ": "b", "Ɓ": "B", "Ƈ": "C", "ƈ": "c",
-    "Ɗ": "D", "Ƒ": "F", "ƒ": "f", "Ɠ": "G", "Ɨ": "I", "Ƙ": "K", "ƙ": "k", "ƚ": "l",
-    "Ɲ": "N", "ƞ": "n", "Ƥ": "P", "ƥ": "p", "ƫ": "t", "Ƭ": "T", "ƭ": "t", "Ʈ": "T",
-    "Ʋ": "V", "Ƴ": "Y", "ƴ": "y", "Ƶ": "Z", "ƶ": "z", "Ǥ": "G", "ǥ": "g", "ȡ": "d",
-    "Ȥ": "Z", "ȥ": "z", "ȴ": "l", "ȵ": "n", "ȶ": "t", "ȷ": "j", "ȸ": "db", "ȹ": "qp",
-    "Ⱥ": "A", "Ȼ": "C", "ȼ": "c", "Ƚ": "L", "Ⱦ": "T", "ȿ": "s", "ɀ": "z", "Ƀ": "B",
-    "Ʉ": "U", "Ɇ": "E", "ɇ": "e", "Ɉ": "J", "ɉ": "j", "Ɍ": "R", "ɍ": "r", "Ɏ": "Y",
-    "ɏ": "y",
-    "\u00a0": " ", "\u2002": " ", "\u2003": " ", "\u2009": " ", "\u202f": " ",
-    "‐": "-", "‑": "-", "‒": "-", "–": "-", "—": "-", "―": "-",
-    "‘": "'", "’": "'", "‚": ",", "‛": "'", "“": '"', "”": '"', "„": ",,", "‟": '"',
-    "′": "'", "″": '"', "‹": "<", "›": ">", "«": "<<", "»": ">>", "…": "...",
-    "ˆ": "^", "˜": "~",
-}
+# Blocks with characters that the transliteration changes: Latin and its
+# extensions, punctuation, currency, letter-like signs and fractions, operators,
+# ideographic punctuation, ligatures, full-width forms.
+FOLDED_BLOCKS = ((0xA0, 0x2FF), (0x1D00, 0x1DBF), (0x1E00, 0x1EFF), (0x2000, 0x218F), (0x2200, 0x22FF), (0x2C60, 0x2C7F), (0x3000, 0x303F), (0xA720, 0xA7FF), (0xFB00, 0xFB06), (0xFF00, 0xFFEF))
 
 
 @lru_cache(maxsize=1)
 def fold_table() -> tuple[dict[str, str], dict[str, str]]:
     """(single-character folds, multi-character folds)."""
-    single: dict[str, str] = {}
-    multi: dict[str, str] = {}
-    for lo, hi in LATIN_RANGES:
-        for cp in range(lo, hi + 1):
-            ch = chr(cp)
-            base = "".join(x for x in unicodedata.normalize("NFKD", ch) if not unicodedata.combining(x))
-            if base and base != ch and base.isascii():
-                (single if len(base) == 1 else multi)[ch] = base
-    for ch, base in EXTRA_FOLDS.items():
-        (single if len(base) == 1 else multi)[ch] = base
-    return single, multi
+    jvm = SparkSession.getActiveSession()._jvm
+    transliterator = jvm.com.ibm.icu.text.Transliterator.getInstance("Latin-ASCII")
+    characters = [chr(code) for low, high in FOLDED_BLOCKS for code in range(low, high + 1)]
+    folded = transliterator.transliterate("\n".join(characters)).split("\n")
+    changed = {a: b for a, b in zip(characters, folded) if a != b}
+    return {a: b for a, b in changed.items() if len(b) == 1}, {a: b for a, b in changed.items() if len(b) > 1}
 
 
 def fold_ascii(c: Column) -> Column:
-    """Fold accented Latin letters and typographic punctuation to ASCII and
-    drop stray combining accents.  Case is kept; other characters stay."""
+    """Fold accented Latin letters and typographic signs to ASCII and drop the
+    combining accents of Latin letters.  Case is kept; other characters stay."""
     single, multi = fold_table()
-    for ch, base in sorted(multi.items()):
-        c = F.replace(c, F.lit(ch), F.lit(base))
-    keys = "".join(sorted(single))
-    c = F.translate(c, keys, "".join(single[k] for k in keys))
-    return F.regexp_replace(c, r"[\x{0300}-\x{036F}]", "")
+    keys = "".join(single)
+    c = F.translate(c, keys, "".join(single.values()))
+    spelled = F.create_map(*[F.lit(x) for pair in multi.items() for x in pair])
+    letters = F.transform(F.split(c, ""), lambda x: F.coalesce(spelled[x], x))
+    c = F.when(c.rlike("[" + "".join(multi) + "]"), F.array_join(letters, "")).otherwise(c)
+    return F.regexp_replace(c, r"([A-Za-z])[\x{0300}-\x{036F}]+", "$1")

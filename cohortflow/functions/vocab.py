@@ -36,7 +36,8 @@ EMPLOYMENT_RECODE = {
 }
 
 # C9orf72 and SOD1 study results: closed vocabulary.
-GENE_RESULT_LEVELS = ("Normal", "Alterado")
+ALTERED = "Alterado"
+GENE_RESULT_LEVELS = ("Normal", ALTERED)
 
 # Municipality repairs of exact names.  The last three keys are mis-encoded
 # copies of accented names; two of them hold an invisible U+008D character.

@@ -34,11 +34,30 @@ def filter_year(df: DataFrame, col: str, year: int) -> DataFrame:
     return df.where(in_year(col, year))
 
 
+def unmatched_corrections(df: DataFrame, patches: DataFrame, key: str = "id", columns: Sequence[str] | None = None) -> DataFrame:
+    """Corrections that cannot apply to ``df``, with their ``problem``: no row
+    has the ``row_id``, or the column is not among ``columns``.
+
+    Only ids that some correction names are made distinct, so the table is
+    scanned once and not shuffled."""
+    named = patches.select(F.col("row_id").alias(key)).distinct()
+    found = df.select(key).join(named, key, "left_semi").distinct().withColumnRenamed(key, "row_id").withColumn("_found", F.lit(True))
+    unknown_column = ~F.col("column_name").isin(*(columns or df.columns))
+    problem = F.when(F.col("_found").isNull(), F.lit("unknown row")).when(unknown_column, F.lit("unknown column"))
+    return patches.join(found, "row_id", "left").withColumn("problem", problem).where("problem IS NOT NULL").select(*patches.columns, "problem")
+
+
+def _refuse(rows: DataFrame, what: str) -> None:
+    if found := rows.limit(20).collect():
+        raise ValueError(f"{what}: {[r.asDict() for r in found]}")
+
+
 def patch_rows(
     df: DataFrame,
     patches: DataFrame,
     key: str = "id",
     columns: Sequence[str] | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Overwrite cells by row key from a ``(row_id, column_name, value,
     noted_at, patch_id)`` correction table; a NULL value sets NULL.
@@ -47,9 +66,12 @@ def patch_rows(
     applies every patch (the correction table is small and is broadcast when
     its estimated size allows).  Corrections naming an unknown row or a
     column outside ``columns`` change nothing; when one cell is corrected
-    twice the latest ``noted_at`` wins.
+    twice the latest ``noted_at`` wins.  With ``strict`` any correction that
+    cannot apply raises an error instead.
     """
-    columns = [c for c in (columns or df.columns) if c != key]
+    columns = list(columns or [c for c in df.columns if c != key])
+    if strict:
+        _refuse(unmatched_corrections(df, patches, key, columns), "corrections that cannot apply")
     latest = (
         patches.where(F.col("column_name").isin(*columns))
         .groupBy("row_id", "column_name")
@@ -68,9 +90,12 @@ def patch_rows(
     return patched.drop("_patch")
 
 
-def delete_rows(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """Remove every row whose key equals a listed key (exact comparison)."""
+def delete_rows(df: DataFrame, keys: DataFrame, key: str, strict: bool = False) -> DataFrame:
+    """Remove every row whose key equals a listed key (exact comparison).  With
+    ``strict`` a key that no row has raises an error."""
     listed = keys.select(F.col(key).alias("_key")).distinct()
+    if strict:
+        _refuse(listed.join(df.select(F.col(key).alias("_key")), "_key", "left_anti"), "no row has these keys")
     return df.join(listed, df[key] == listed["_key"], "left_anti")
 
 

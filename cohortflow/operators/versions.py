@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortflow.sources import store
+
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
@@ -24,46 +26,25 @@ def latest_versions(df: DataFrame, key: str = "id", version: str = "updated_date
     return latest.select(key, *[F.col(f"_row.{c}").alias(c) for c in others]).select(*df.columns)
 
 
-def _versions(spark: SparkSession, root: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    out = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        done = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-        if name.startswith("v=") and fs.exists(done):
-            out.append(int(name[2:]))
-    return sorted(out)
-
-
-def read_current(spark: SparkSession, root: str) -> DataFrame:
+def read_current(spark: SparkSession, folder: str) -> DataFrame:
     """The newest complete version of a stored latest-version table."""
-    versions = _versions(spark, root)
-    if not versions:
-        raise FileNotFoundError(f"no stored table under {root}")
-    return spark.read.parquet(f"{root}/v={versions[-1]:06d}")
+    return spark.read.parquet(store.current(spark, folder))
 
 
-def store_snapshot(snapshot: DataFrame, root: str, key: str = "id", version: str = "updated_datetime") -> None:
-    """Store the latest versions of an export as version 1 of a table."""
-    latest_versions(snapshot, key, version).write.mode("overwrite").parquet(f"{root}/v={1:06d}")
+def store_snapshot(snapshot: DataFrame, folder: str, key: str = "id", version: str = "updated_datetime") -> None:
+    """Store the latest versions of an export; it becomes the current table."""
+    latest = latest_versions(snapshot, key, version)
+    store.publish(snapshot.sparkSession, folder, lambda path: latest.write.mode("overwrite").parquet(path))
 
 
-def merge_delta(spark: SparkSession, root: str, delta: DataFrame, key: str = "id", version: str = "updated_datetime") -> DataFrame:
+def merge_delta(spark: SparkSession, folder: str, delta: DataFrame, key: str = "id", version: str = "updated_datetime") -> DataFrame:
     """Upsert ``delta`` by key into the stored table and return the new state.
 
-    Unseen keys are inserted; a stored row is replaced only by a strictly
-    newer version.  Each merge writes the next numbered version and commits
-    it with Spark's ``_SUCCESS`` marker, so readers never see a partial table
-    and a failed or repeated merge leaves the same content: merging is
-    ``latest_versions`` over (stored rows union delta), which is idempotent.
+    Unseen keys are inserted; a stored row is replaced only by a strictly newer
+    version.  Each merge publishes a new version of the table, so readers never
+    see a partial one, and a repeated merge changes nothing: it is
+    ``latest_versions`` over the stored rows and the delta.
     """
-    versions = _versions(spark, root)
-    current = spark.read.parquet(f"{root}/v={versions[-1]:06d}")
-    merged = latest_versions(current.unionByName(delta.select(*current.columns)), key, version)
-    target = f"{root}/v={versions[-1] + 1:06d}"
-    merged.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    stored = read_current(spark, folder)
+    merged = latest_versions(stored.unionByName(delta.select(*stored.columns)), key, version)
+    return spark.read.parquet(store.publish(spark, folder, lambda path: merged.write.mode("overwrite").parquet(path)))

@@ -4,13 +4,16 @@ patients, and a few registry summaries."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from functools import reduce
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cohortflow.functions.cleaning import clean_missing, is_marker
 from cohortflow.operators import columns as C
 from cohortflow.operators.joins import anti_join
-from cohortflow.operators.rows import delete_rows, drop_null_keys
+from cohortflow.operators.rows import delete_rows, drop_null_keys, patch_rows, unmatched_corrections
 from cohortflow.plans import registry as R
 
 # Stored visit-date column of each raw visit table.
@@ -26,20 +29,15 @@ RENAMES = {"datos_antro": R.NUTRITION_RENAMES, "fun_res": R.RESPIRATORY_RENAMES}
 
 def keyless_rows(raw_tables: dict[str, DataFrame]) -> DataFrame:
     """Raw visit rows with a stored NULL pid or visit date, which the cleaners
-    drop: ``source_table, id, pid, fecha_visita_raw, missing``."""
-    parts = []
+    drop: ``source_table``, ``fecha_visita_raw``, what is ``missing``, and every
+    column of the three forms."""
+    out = None
     for name, df in raw_tables.items():
-        date = F.col(VISIT_DATE_COLUMNS[name])
-        pid = F.col("pid")
+        pid, date = F.col("pid"), F.col(VISIT_DATE_COLUMNS[name])
         missing = F.concat_ws(",", F.when(pid.isNull(), F.lit("pid")), F.when(date.isNull(), F.lit("fecha_visita")))
-        parts.append(
-            df.where(pid.isNull() | date.isNull()).select(
-                F.lit(name).alias("source_table"), "id", "pid", date.alias("fecha_visita_raw"), missing.alias("missing")
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+        rows = df.where(pid.isNull() | date.isNull())
+        rows = rows.select(F.lit(name).alias("source_table"), date.alias("fecha_visita_raw"), missing.alias("missing"), *df.columns)
+        out = rows if out is None else out.unionByName(rows, allowMissingColumns=True)
     return out
 
 
@@ -52,30 +50,14 @@ def cleaned_columns(table: str, raw_columns: list[str]) -> list[str]:
 def unmatched_patches(patches: DataFrame, raw_tables: dict[str, DataFrame]) -> DataFrame:
     """Corrections that cannot apply: unknown table, unknown row, or a column
     the table does not have after renames (``id`` and the audit pair count)."""
-    known = list(RENAMES)
-    unknown_table = patches.where(~F.col("table_name").isin(*known)).withColumn("problem", F.lit("unknown table"))
-    parts = [unknown_table]
-    for table in known:
+    out = patches.where(~F.col("table_name").isin(*RENAMES)).withColumn("problem", F.lit("unknown table"))
+    for table in RENAMES:
         mine = patches.where(F.col("table_name") == table)
-        ids = raw_tables[table].select(F.col("id").alias("row_id"))
-        unknown_row = anti_join(mine, ids, ["row_id"]).withColumn("problem", F.lit("unknown row"))
-        present = mine.join(ids.distinct(), "row_id", "left_semi")
         columns = cleaned_columns(table, raw_tables[table].columns)
-        unknown_col = present.where(~F.col("column_name").isin(*columns)).withColumn("problem", F.lit("unknown column"))
-        parts += [unknown_row, unknown_col]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+        out = out.unionByName(unmatched_corrections(raw_tables[table], mine, columns=columns))
     return out.select("patch_id", "table_name", "row_id", "column_name", "problem")
 
 
-def check_patches(patches: DataFrame, raw_tables: dict[str, DataFrame]) -> None:
-    """Strict correction check: raise when any correction cannot apply."""
-    bad = unmatched_patches(patches, raw_tables).limit(20).collect()
-    if bad:
-        raise ValueError(f"corrections that cannot apply: {[r.asDict() for r in bad]}")
-
-
 # Status of a stored value under its cleaner.
 NULL, MARKER, REJECTED, VALID = 0, 1, 2, 3
 
@@ -97,38 +79,15 @@ def _statuses(table: str, kept: DataFrame) -> tuple[DataFrame, list[str]]:
     return kept.select("id", *kinds, *[e.alias(n) for n, e in status.items()]), list(kinds)
 
 
-def table_value_audit(table: str, kept: DataFrame) -> DataFrame:
-    """Per parsed column of one table's kept rows: rows, stored NULLs,
-    markers, rejected and valid values.  One partial aggregate over the rows;
-    only its single result row is unpivoted."""
-    coded, cols = _statuses(table, kept)
-    aggs = [F.count(F.lit(1)).alias("n_rows")]
-    for i, c in enumerate(cols):
-        s = F.col(f"_s_{c}")
-        aggs += [F.count_if(s == code).alias(f"{tag}{i}") for tag, code in (("n", NULL), ("m", MARKER), ("r", REJECTED), ("v", VALID))]
-    counts = coded.agg(*aggs)
-    entries = [
-        F.struct(
-            F.lit(c).alias("column_name"),
-            F.col(f"n{i}").alias("n_null"),
-            F.col(f"m{i}").alias("n_marker"),
-            F.col(f"r{i}").alias("n_rejected"),
-            F.col(f"v{i}").alias("n_valid"),
-        )
-        for i, c in enumerate(cols)
-    ]
-    return counts.select(F.lit(table).alias("table_name"), "n_rows", F.explode(F.array(*entries)).alias("e")).select(
-        "table_name", "e.column_name", "n_rows", "e.n_null", "e.n_marker", "e.n_rejected", "e.n_valid"
-    )
-
-
-def table_rejected_values(table: str, kept: DataFrame) -> DataFrame:
-    """Each stored value that is neither missing nor parseable, with its row
-    id and column: the quarantine of the value audit."""
+def _counted(table: str, kept: DataFrame, observation: Observation) -> tuple[DataFrame, list[str]]:
+    """Each stored value that is neither missing nor parseable, with its row id
+    and column; reading it counts the statuses of all values on the way."""
     coded, cols = _statuses(table, kept)
+    counts = [F.count(F.lit(1)).alias("n_rows")]
+    counts += [F.count_if(F.col(f"_s_{c}") == code).alias(f"{code} {c}") for c in cols for code in (NULL, MARKER, REJECTED, VALID)]
     entries = [F.when(F.col(f"_s_{c}") == REJECTED, F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw_value"))) for c in cols]
-    cells = coded.select(F.col("id").alias("row_id"), F.explode(F.filter(F.array(*entries), lambda e: e.isNotNull())).alias("e"))
-    return cells.select(F.lit(table).alias("table_name"), "row_id", "e.column_name", "e.raw_value")
+    cells = coded.observe(observation, *counts).select(F.col("id").alias("row_id"), F.explode(F.filter(F.array(*entries), lambda e: e.isNotNull())).alias("e"))
+    return cells.select(F.lit(table).alias("table_name"), "row_id", "e.column_name", "e.raw_value"), cols
 
 
 def kept_rows(raw: dict[str, DataFrame], patches: DataFrame | None, exclusions: DataFrame | None) -> dict[str, DataFrame]:
@@ -149,21 +108,19 @@ def kept_rows(raw: dict[str, DataFrame], patches: DataFrame | None, exclusions:
     }
 
 
-def _union(parts: list[DataFrame]) -> DataFrame:
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def value_audit(kept: dict[str, DataFrame]) -> DataFrame:
-    """The value audit of every cleaned table."""
-    return _union([table_value_audit(t, df) for t, df in kept.items()])
-
-
-def rejected_values(kept: dict[str, DataFrame]) -> DataFrame:
-    """The rejected stored values of every cleaned table."""
-    return _union([table_rejected_values(t, df) for t, df in kept.items()])
+def value_audit(kept: dict[str, DataFrame], store_rejected: Callable[[DataFrame], None]) -> DataFrame:
+    """Per parsed column of every cleaned table: rows, stored NULLs, markers,
+    rejected and valid values.  The rejected values themselves go to
+    ``store_rejected``; the same pass over each table counts and finds them."""
+    observations = {table: Observation() for table in kept}
+    found = {table: _counted(table, df, observations[table]) for table, df in kept.items()}
+    store_rejected(reduce(DataFrame.unionByName, [cells for cells, _ in found.values()]))
+    rows = []
+    for table, (_, cols) in found.items():
+        counts = observations[table].get
+        rows += [(table, c, counts["n_rows"], *(counts[f"{code} {c}"] for code in (NULL, MARKER, REJECTED, VALID))) for c in cols]
+    spark = next(iter(kept.values())).sparkSession
+    return spark.createDataFrame(rows, "table_name string, column_name string, n_rows long, n_null long, n_marker long, n_rejected long, n_valid long")
 
 
 def duplicate_patients(patients: DataFrame) -> DataFrame:
@@ -210,3 +167,28 @@ def monthly_active_patients(timeline: DataFrame, relative_error: float = 0.01) -
     return dated.groupBy(F.trunc("fecha_visita", "month").alias("month")).agg(
         F.approx_count_distinct("pid", relative_error).cast("double").alias("patients")
     )
+
+
+def strict_forms(raw: dict[str, DataFrame], patches: DataFrame, exclusions: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """How many corrections each form has and how many find nothing to correct,
+    ``(form, corrections, unmatched)``, and the corrected forms as text.
+
+    A correction is a row of ``patches`` or, for the diagnostic records, an
+    excluded patient; a missing-value marker names no patient.
+    """
+    visits = {t: drop_null_keys(C.rename(raw[t], RENAMES[t]), ["pid", "fecha_visita"]) for t in RENAMES}
+    clinical = raw["datos_clinicos"]
+    named = patches.withColumn("form", F.col("table_name"))
+    excluded = exclusions.select("pid").distinct()
+    present = clinical.select("pid").where(~is_marker(F.col("pid")))
+    missed = [patches.where(~F.col("table_name").isin(*RENAMES)).select(F.col("table_name").alias("form"))]
+    missed += [unmatched_corrections(df, patches.where(F.col("table_name") == t)).select(F.lit(t).alias("form")) for t, df in visits.items()]
+    missed.append(excluded.join(present, "pid", "left_anti").select(F.lit("datos_clinicos").alias("form")))
+    counted = [named.select("form"), excluded.select(F.lit("datos_clinicos").alias("form"))]
+    one, none = F.lit(1), F.lit(0)
+    entries = reduce(DataFrame.unionByName, [df.select("form", one.alias("made"), none.alias("missed")) for df in counted] + [df.select("form", none.alias("made"), one.alias("missed")) for df in missed])
+    forms = clinical.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, [*RENAMES, "datos_clinicos"]))).alias("form"), none.alias("made"), none.alias("missed"))
+    counts = entries.unionByName(forms).groupBy("form").agg(F.sum("made").alias("corrections"), F.sum("missed").alias("unmatched"))
+    corrected = {t: patch_rows(df, patches.where(F.col("table_name") == t), columns=df.columns) for t, df in visits.items()}
+    corrected["datos_clinicos"] = delete_rows(clinical, excluded.where(~is_marker(F.col("pid"))), "pid")
+    return counts, corrected

@@ -9,6 +9,8 @@ is set) and return what was written, read back.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,8 +39,9 @@ from cohortflow.operators.windows import fill_forward
 from cohortflow.plans import audits as A
 from cohortflow.plans import cohorts as K
 from cohortflow.plans import registry as R
-from cohortflow.session import work_dir
 from cohortflow.sources.reports import read_csv_report, read_report, write_report, write_table
+from cohortflow.sources.staging import Staging
+from cohortflow.sources.store import dataset_folder, publish
 from cohortflow.sources.tables import read_exclusions, read_form_table, read_patches, table_path
 
 DEFAULT_YEAR = 2022
@@ -57,9 +60,8 @@ RAW_ITEMS = list(S.ITEMS[:-1]) + ["insuficiencia_respiratoria"]
 
 
 def raw(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A raw form table, spread over at least the session's default
-    parallelism so that cleaning is never held by one scan task."""
-    return read_form_table(spark, root, name, min_partitions=spark.sparkContext.defaultParallelism)
+    """A raw form table."""
+    return read_form_table(spark, root, name)
 
 
 def patches(spark: SparkSession, root: str) -> DataFrame:
@@ -105,10 +107,9 @@ def scored(spark: SparkSession, root: str) -> DataFrame:
     return R.functional_scores(visits, functional, nutrition)
 
 
-def _publish(spark: SparkSession, df: DataFrame, name: str, order_by: list[str] | None = None) -> DataFrame:
-    path = work_dir(spark, "tables", name)
-    write_table(df, path, order_by)
-    return spark.read.parquet(path)
+def _publish(spark: SparkSession, root: str, df: DataFrame, name: str, order_by: list[str] | None = None) -> DataFrame:
+    """Store a table as the next version of what ``name`` holds for ``root``."""
+    return spark.read.parquet(publish(spark, dataset_folder(spark, name, root), lambda path: write_table(df, path, order_by)))
 
 
 # -- column-cleaning jobs -----------------------------------------------------------
@@ -300,15 +301,17 @@ def repair_leap_day(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_keyless_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Visit rows set aside for a stored NULL pid or visit date, written to
-    a quarantine table."""
+    """Visit rows set aside for a stored NULL pid or visit date, written with all
+    their columns to a quarantine table and listed here."""
     tables = {t: raw(spark, root, t) for t in ("esc_val_ela", "fun_res", "datos_antro")}
-    return _publish(spark, A.keyless_rows(tables), "quarantine_keyless_rows")
+    return _publish(spark, root, A.keyless_rows(tables), "quarantine_keyless_rows").select(
+        "source_table", "id", "pid", "fecha_visita_raw", "missing"
+    )
 
 
 def empty_assessments(spark: SparkSession, root: str) -> DataFrame:
     """Assessments opened but never filled in, written to a quarantine table."""
-    return _publish(spark, R.empty_assessments(raw(spark, root, "esc_val_ela")), "quarantine_empty_assessments")
+    return _publish(spark, root, R.empty_assessments(raw(spark, root, "esc_val_ela")), "quarantine_empty_assessments")
 
 
 def unparseable_values_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -316,8 +319,7 @@ def unparseable_values_audit(spark: SparkSession, root: str) -> DataFrame:
     The rejected values themselves go to a quarantine table."""
     tables = {t: raw(spark, root, t) for t in ("pacientes", "datos_clinicos", "datos_antro", "fun_res", "esc_val_ela")}
     kept = A.kept_rows(tables, patches(spark, root), exclusions(spark, root))
-    write_table(A.rejected_values(kept), work_dir(spark, "tables", "quarantine_rejected_values"))
-    return A.value_audit(kept)
+    return A.value_audit(kept, lambda rejected: _publish(spark, root, rejected, "quarantine_rejected_values"))
 
 
 # -- scores ----------------------------------------------------------------------------
@@ -443,37 +445,37 @@ def latest_functional_status(spark: SparkSession, root: str) -> DataFrame:
 
 def clean_patients(spark: SparkSession, root: str) -> DataFrame:
     """Typed demographics, written as a table."""
-    return _publish(spark, patients_table(spark, root), "patients")
+    return _publish(spark, root, patients_table(spark, root), "patients")
 
 
 def clean_clinical(spark: SparkSession, root: str) -> DataFrame:
     """Typed diagnostic records, written as a table."""
-    return _publish(spark, clinical_table(spark, root), "clinical")
+    return _publish(spark, root, clinical_table(spark, root), "clinical")
 
 
 def clean_nutrition(spark: SparkSession, root: str) -> DataFrame:
     """Typed nutrition visits, written sorted by patient and date."""
-    return _publish(spark, nutrition_table(spark, root), "nutrition", ["pid", "fecha_visita"])
+    return _publish(spark, root, nutrition_table(spark, root), "nutrition", ["pid", "fecha_visita"])
 
 
 def clean_respiratory(spark: SparkSession, root: str) -> DataFrame:
     """Typed respiratory visits, written sorted by patient and date."""
-    return _publish(spark, respiratory_table(spark, root), "respiratory", ["pid", "fecha_visita"])
+    return _publish(spark, root, respiratory_table(spark, root), "respiratory", ["pid", "fecha_visita"])
 
 
 def clean_functional(spark: SparkSession, root: str) -> DataFrame:
     """Typed assessments, written as a table."""
-    return _publish(spark, functional_table(spark, root), "functional")
+    return _publish(spark, root, functional_table(spark, root), "functional")
 
 
 def followups(spark: SparkSession, root: str) -> DataFrame:
     """The visit timeline, written as a table."""
-    return _publish(spark, timeline(spark, root), "followups")
+    return _publish(spark, root, timeline(spark, root), "followups")
 
 
 def functional_scores(spark: SparkSession, root: str) -> DataFrame:
     """Scored assessments, written sorted by patient and date."""
-    return _publish(spark, scored(spark, root), "functional_scores", ["pid", "fecha_visita"])
+    return _publish(spark, root, scored(spark, root), "functional_scores", ["pid", "fecha_visita"])
 
 
 REPORT_SCHEMA = {
@@ -496,39 +498,40 @@ REPORT_SCHEMA = {
 }
 
 
-def _report(spark: SparkSession, df: DataFrame, name: str, order_by: str) -> DataFrame:
-    path = work_dir(spark, "reports", name)
-    write_report(df, path, [order_by])
-    return read_csv_report(spark, path, df.schema)
+def _written(spark: SparkSession, root: str, df: DataFrame, name: str, order_by: list[str], partition_by: Sequence[str] = ()) -> str:
+    """Store a report as the next version of what ``name`` holds for ``root``."""
+    return publish(spark, dataset_folder(spark, name, root), lambda path: write_report(df, path, order_by, partition_by=partition_by))
+
+
+def _report(spark: SparkSession, root: str, df: DataFrame, name: str, order_by: list[str]) -> DataFrame:
+    return read_csv_report(spark, _written(spark, root, df, name, order_by), df.schema)
 
 
 def cohort_diagnosed(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Patients diagnosed in the year, written as an ordered, headed report."""
     df = K.diagnosed_in(clinical_table(spark, root), patients_table(spark, root), year)
-    return _report(spark, df, f"diagnosed-{year}", "fecha_diagnostico")
+    return _report(spark, root, df, f"report-diagnosed-{year}", ["fecha_diagnostico"])
 
 
 def cohort_first_visit(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Patients first seen in the year, written as an ordered, headed report."""
     df = K.first_seen_in(timeline(spark, root), patients_table(spark, root), year)
-    return _report(spark, df, f"first-visits-{year}", "fecha_visita")
+    return _report(spark, root, df, f"report-first-visits-{year}", ["fecha_visita"])
 
 
 def export_report(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """The diagnosed report written in date order and read back with each
     row's position."""
     df = K.diagnosed_in(clinical_table(spark, root), patients_table(spark, root), year)
-    path = work_dir(spark, "reports", f"diagnosed-export-{year}")
-    write_report(df, path, ["fecha_diagnostico"])
+    path = _written(spark, root, df, f"report-diagnosed-export-{year}", ["fecha_diagnostico"])
     return read_report(spark, path, REPORT_SCHEMA["diagnosed"])
 
 
 def cohort_reports_by_year(spark: SparkSession, root: str) -> DataFrame:
-    """Both cohort reports for every year, one folder per report and year
-    (rewriting a year replaces only that year's folders)."""
+    """Both cohort reports for every year, one folder per report and year; a
+    year without patients has none."""
     df = K.reports_by_year(clinical_table(spark, root), timeline(spark, root), patients_table(spark, root))
-    path = work_dir(spark, "reports", "by-year")
-    write_report(df, path, ["fecha"], partition_by=["report", "year"])
+    path = _written(spark, root, df, "report-by-year", ["fecha"], partition_by=["report", "year"])
     schema = T.StructType(
         [
             T.StructField("pid", T.StringType()),
@@ -552,45 +555,42 @@ def yearly_cohort_counts(spark: SparkSession, root: str) -> DataFrame:
 # -- reports for other cohorts ----------------------------------------------------------------
 
 
+def _visits_report(spark: SparkSession, root: str, patients: DataFrame, name: str, year: int) -> DataFrame:
+    """Timeline visits in the year of the listed patients (``pid`` and columns to
+    show), with hospital and health-card numbers, as an ordered, headed report."""
+    visits = K.visits_in_year(timeline(spark, root), year).join(patients, "pid")
+    df = left_join(visits, patients_table(spark, root).select("pid", "nhc", "cip"), ["pid"])
+    shown = [c for c in patients.columns if c != "pid"]
+    return _report(spark, root, df.select("pid", "nhc", "cip", "fecha_visita", *shown), f"report-{name}-{year}", ["fecha_visita", "pid"])
+
+
 def kennedy_visits_report(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) -> DataFrame:
-    """Timeline visits in the year of patients with a Kennedy (SBMA) gene
-    result in their diagnostic record, with hospital and health-card numbers
-    and the result, written as an ordered, headed report."""
+    """Visits in the year of patients with an altered Kennedy (SBMA) gene in any
+    of their diagnostic records."""
     clinical = R.clean_clinical(raw(spark, root, "datos_clinicos"))
-    kennedy = clinical.where(F.col("estudio_gen_kennedy").isNotNull()).groupBy("pid").agg(
-        F.max("estudio_gen_kennedy").alias("estudio_gen_kennedy")
-    )
-    visits = K.visits_in_year(timeline(spark, root), year).join(kennedy, "pid")
-    df = left_join(visits, patients_table(spark, root).select("pid", "nhc", "cip"), ["pid"])
-    df = df.select("pid", "nhc", "cip", "fecha_visita", "estudio_gen_kennedy")
-    path = work_dir(spark, "reports", f"kennedy-visits-{year}")
-    write_report(df, path, ["fecha_visita", "pid"])
-    return read_csv_report(spark, path, df.schema)
+    altered = clinical.where(F.col("estudio_gen_kennedy") == V.ALTERED).select("pid", "estudio_gen_kennedy").distinct()
+    return _visits_report(spark, root, altered, "kennedy-visits", year)
 
 
 def ame_visits_report(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) -> DataFrame:
-    """Every timeline visit in the year with the forms filled that day
-    (assessment, respiratory, nutrition) and the patient's hospital and
-    health-card numbers, written as an ordered, headed report.  The visit
-    tables hold no diagnosis, so the export lists all visits and leaves the
-    cohort selection to a diagnosis list joined on ``pid``."""
-    forms = []
-    for name, table in (
-        ("has_functional", functional_table(spark, root)),
-        ("has_respiratory", respiratory_table(spark, root)),
-        ("has_nutrition", nutrition_table(spark, root)),
-    ):
-        forms.append(table.select("pid", "fecha_visita", *[F.lit(n == name).alias(n) for n in ("has_functional", "has_respiratory", "has_nutrition")]))
-    stacked = forms[0].unionByName(forms[1]).unionByName(forms[2])
-    dated = stacked.where(in_year("fecha_visita", year))
-    per_visit = dated.groupBy("pid", "fecha_visita").agg(
-        *[F.bool_or(c).alias(c) for c in ("has_functional", "has_respiratory", "has_nutrition")]
-    )
-    df = left_join(per_visit, patients_table(spark, root).select("pid", "nhc", "cip"), ["pid"])
-    df = df.select("pid", "nhc", "cip", "fecha_visita", "has_functional", "has_respiratory", "has_nutrition")
-    path = work_dir(spark, "reports", f"visits-{year}")
-    write_report(df, path, ["fecha_visita", "pid"])
-    return read_csv_report(spark, path, df.schema)
+    """Visits in the year of patients with a diagnosis of spinal muscular atrophy
+    (``AME``), with the date of the first such diagnosis."""
+    diagnoses = raw(spark, root, "diagnosticos").where(F.upper(F.trim("enfermedad")) == "AME")
+    first = diagnoses.groupBy("pid").agg(F.min(parse_date("fecha_diagnostico")).alias("fecha_diagnostico"))
+    return _visits_report(spark, root, first, "ame-visits", year)
+
+
+def strict_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Release each corrected form only if every one of its corrections finds
+    what it corrects; a refused form keeps its earlier output."""
+    forms = {t: raw(spark, root, t) for t in ("datos_antro", "fun_res", "datos_clinicos")}
+    counts, corrected = A.strict_forms(forms, patches(spark, root), exclusions(spark, root))
+    rows = []
+    for form in counts.collect():  # one row per form
+        released = form["unmatched"] == 0
+        stored = _publish(spark, root, corrected[form["form"]], f"corrected-{form['form']}") if released else None
+        rows.append((*form, released, stored.count() if released else None))
+    return spark.createDataFrame(rows, "form string, corrections long, unmatched long, released boolean, rows long")
 
 
 # -- the whole refresh -------------------------------------------------------------------------
@@ -603,37 +603,27 @@ def registry_build(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) ->
     stop leaves no partial or doubled dataset.  Later steps read the written
     tables, which cuts lineage and avoids recomputing shared inputs.
     Returns the number of rows written per dataset."""
-    out = work_dir(spark, "registry")
-    written: dict[str, str] = {}
+    written: dict[str, DataFrame] = {}
+    staging = Staging(spark, "registry")
 
     def put(name: str, df: DataFrame, order_by: list[str] | None = None) -> DataFrame:
-        path = f"{out}/{name}"
-        write_table(df, path, order_by)
-        written[name] = path
-        return spark.read.parquet(path)
-
-    def stage(name: str, df: DataFrame) -> DataFrame:
-        path = f"{out}/staging/{name}"
-        write_table(df, path)
-        return spark.read.parquet(path)
+        written[name] = _publish(spark, root, df, f"registry-{name}", order_by)
+        return written[name]
 
     patients = put("patients", patients_table(spark, root))
     clinical = put("clinical", clinical_table(spark, root))
-    nutrition_ids = stage("nutrition", nutrition_table(spark, root, keep_ids=True))
+    nutrition_ids = staging.write(nutrition_table(spark, root, keep_ids=True))
     put("nutrition", nutrition_ids.drop("id", "updated_datetime"), ["pid", "fecha_visita"])
     respiratory = put("respiratory", respiratory_table(spark, root), ["pid", "fecha_visita"])
-    functional_ids = stage("functional", functional_table(spark, root, keep_ids=True))
+    functional_ids = staging.write(functional_table(spark, root, keep_ids=True))
     timeline_df = put("followups", R.followups(functional_ids, respiratory, nutrition_ids))
     put("functional", R.functional_scores(timeline_df, functional_ids, nutrition_ids), ["pid", "fecha_visita"])
-    reports = {
-        "diagnosed": (K.diagnosed_in(clinical, patients, year), "fecha_diagnostico"),
-        "first_visits": (K.first_seen_in(timeline_df, patients, year), "fecha_visita"),
-    }
-    counts = {name: spark.read.parquet(path).count() for name, path in written.items()}
-    for name, (df, order_by) in reports.items():
-        path = f"{out}/reports/{name}-{year}"
-        write_report(df, path, [order_by])
-        counts[name] = read_csv_report(spark, path, df.schema).count()
+    diagnosed, seen = K.diagnosed_in(clinical, patients, year), K.first_seen_in(timeline_df, patients, year)
+    written["diagnosed"] = _report(spark, root, diagnosed, f"registry-diagnosed-{year}", ["fecha_diagnostico"])
+    written["first_visits"] = _report(spark, root, seen, f"registry-first-visits-{year}", ["fecha_visita"])
+    counts = {name: df.count() for name, df in written.items()}
+    for stored in (nutrition_ids, functional_ids):
+        staging.drop(stored)
     rows = [(name, int(n)) for name, n in counts.items()]
     return spark.createDataFrame(rows, "dataset string, rows bigint")
 
@@ -704,6 +694,5 @@ def sort_nulls_last(spark: SparkSession, root: str) -> DataFrame:
     """Nutrition visits sorted by patient and date (NULLs last), written in
     that order and read back with each row's ``position``."""
     df = nutrition_table(spark, root).select("pid", "fecha_visita", "peso", "estatura", "imc", "indicacion_peg", "portador_peg")
-    path = work_dir(spark, "reports", "nutrition-sorted")
-    write_report(df, path, ["pid", "fecha_visita"])
+    path = _written(spark, root, df, "report-nutrition-sorted", ["pid", "fecha_visita"])
     return read_report(spark, path, df.schema)

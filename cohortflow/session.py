@@ -52,6 +52,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 def work_dir(spark: SparkSession, *parts: str) -> str:
     """A folder for tables that jobs write and read back: ``cohortflow.work.dir``
-    if set, else a ``cohortflow`` folder under the checkpoint folder."""
-    base = spark.conf.get(WORK_DIR_CONF, None) or f"{checkpoint_dir(spark)}/cohortflow"
+    if set, else a ``cohortflow`` folder under ``spark.checkpoint.dir``, the same
+    in every session; without either, one under this session's own folder."""
+    base = spark.conf.get(WORK_DIR_CONF, None)
+    if not base:
+        base = f"{(spark.conf.get('spark.checkpoint.dir', None) or checkpoint_dir(spark)).rstrip('/')}/cohortflow"
     return "/".join([base.rstrip("/"), *parts])

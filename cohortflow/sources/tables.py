@@ -45,30 +45,15 @@ def text_schema(names: list[str]) -> T.StructType:
     return T.StructType([T.StructField(n, T.StringType()) for n in names])
 
 
-def spread(df: DataFrame, min_partitions: int | None) -> DataFrame:
-    """Redistribute rows round-robin when a scan yields fewer partitions than
-    ``min_partitions`` (a table stored as one large row group is read by one
-    task), so that the CPU-heavy text parsing uses every core.  A scan with
-    enough partitions is left as it is."""
-    if not min_partitions:
-        return df
-    try:
-        partitions = df.rdd.getNumPartitions()
-    except (AttributeError, NotImplementedError):
-        return df
-    return df.repartition(min_partitions) if partitions < min_partitions else df
-
-
 def read_table(
     spark: SparkSession,
     path: str,
     fmt: str = "parquet",
     options: dict[str, str] | None = None,
-    min_partitions: int | None = None,
 ) -> DataFrame:
     """Load a whole table with every column as text, names and order kept,
     values unchanged (NULL stays NULL, ``''`` stays ``''``)."""
-    return spread(_read_text(spark, path, fmt, options), min_partitions)
+    return _read_text(spark, path, fmt, options)
 
 
 def _read_text(spark: SparkSession, path: str, fmt: str, options: dict[str, str] | None) -> DataFrame:
@@ -88,9 +73,9 @@ def _read_text(spark: SparkSession, path: str, fmt: str, options: dict[str, str]
     return stored.select(*[F.col(f"`{c}`").cast("string").alias(c) for c in stored.columns])
 
 
-def read_form_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet", min_partitions: int | None = None) -> DataFrame:
+def read_form_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
     """One raw form table from ``<root>/<name>.<fmt>``."""
-    return read_table(spark, table_path(root, name, fmt), fmt, min_partitions=min_partitions)
+    return read_table(spark, table_path(root, name, fmt), fmt)
 
 
 def read_patches(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:

@@ -6,14 +6,15 @@ progress without losing or repeating output:
 
 * the visit timeline is a streaming de-duplication of (pid, date) pairs into
   an append-only Parquet table (the file sink is exactly-once);
-* first visits are a streaming ``min`` per patient, upserted after every
-  micro-batch into a change log keyed by batch id (a replayed batch
-  overwrites its own partition); the current table is the latest change per
+* first visits are a streaming ``min`` per patient; after every micro-batch the
+  dates that changed are added to a log keyed by batch id (a replayed batch
+  overwrites its own partition), and the current table is the latest change per
   patient;
 * scored assessments are recomputed after every micro-batch for the patients
   in the batch, from their whole history in a landing table of every arrived
-  row partitioned by (bucket, batch), and only the buckets holding those
-  patients are rewritten.  The whole-table King's terms are kept as one
+  row partitioned by (bucket, batch).  The buckets holding those patients are
+  written anew under the batch id and count once the batch is marked as done,
+  so a stop at any point loses nothing.  The whole-table King's terms are kept as one
   summary row per patient and resolved when the table is read, because any
   arriving row can change them for every patient.
 """
@@ -28,7 +29,9 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortflow.functions import scores as S
+from cohortflow.functions.cleaning import clean_missing
 from cohortflow.plans import registry as R
+from cohortflow.sources.staging import delete_folder
 
 VISIT_TABLES = ("esc_val_ela", "fun_res", "datos_antro")
 
@@ -70,6 +73,10 @@ def start_first_visits(pairs: DataFrame, changes: str, checkpoint: str, availabl
     first = pairs.groupBy("pid").agg(F.min("fecha_visita").alias("fecha_visita"))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
+        if batch_id and _exists(batch.sparkSession, changes):
+            known = read_first_visits(batch.sparkSession, changes, before=batch_id)
+            same = batch["pid"].eqNullSafe(known["pid"]) & batch["fecha_visita"].eqNullSafe(known["fecha_visita"])
+            batch = batch.join(known, same, "left_anti")
         (
             batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
             .write.mode("overwrite")
@@ -83,9 +90,11 @@ def start_first_visits(pairs: DataFrame, changes: str, checkpoint: str, availabl
     return writer.start()
 
 
-def read_first_visits(spark: SparkSession, changes: str) -> DataFrame:
-    """The current first-visit table: each patient's latest change."""
-    log = spark.read.parquet(changes)
+def read_first_visits(spark: SparkSession, changes: str, before: int | None = None) -> DataFrame:
+    """The first-visit table, now or before a batch: each patient's latest change."""
+    schema = "pid string, fecha_visita date, batch_id long"
+    log = spark.read.schema(schema).parquet(changes)
+    log = log if before is None else log.where(F.col("batch_id") < before)
     latest = log.groupBy("pid").agg(F.max_by(F.struct("fecha_visita"), "batch_id").alias("_row"))
     return latest.select("pid", F.col("_row.fecha_visita").alias("fecha_visita"))
 
@@ -95,11 +104,13 @@ def read_first_visits(spark: SparkSession, changes: str) -> DataFrame:
 
 def envelope(raw: DataFrame, source: str, buckets: int) -> DataFrame:
     """A raw visit row as ``(source, pid, bucket, payload)``: one stream can
-    then carry all three tables.  Rows of one patient share a bucket."""
+    then carry all three tables.  ``pid`` is the cleaned key, as in the scored
+    table, and rows of one patient share a bucket."""
+    pid = clean_missing("pid")
     return raw.select(
         F.lit(source).alias("source"),
-        F.col("pid"),
-        F.pmod(F.xxhash64("pid"), F.lit(buckets)).cast("int").alias("bucket"),
+        pid.alias("pid"),
+        F.pmod(F.xxhash64(pid), F.lit(buckets)).cast("int").alias("bucket"),
         F.to_json(F.struct(*[F.col(c) for c in raw.columns]), {"ignoreNullFields": "false"}).alias("payload"),
     )
 
@@ -116,12 +127,17 @@ def _same_pid(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
     return left.join(keys, left["pid"].eqNullSafe(keys["_pid"]), how).drop("_pid")
 
 
-def _replace_buckets(spark: SparkSession, kept: DataFrame, fresh: DataFrame, path: str, staging: str) -> None:
-    """Rewrite the touched bucket partitions of ``path`` as ``kept`` (rows of
-    untouched patients) plus ``fresh``, staged first because a table cannot be
-    overwritten while it is read."""
-    kept.unionByName(fresh).write.mode("overwrite").partitionBy("bucket").parquet(staging)
-    spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
+def _current_buckets(spark: SparkSession, path: str, done: int) -> DataFrame | None:
+    """The rows of every bucket as of batch ``done``: its newest version up to it."""
+    if not _exists(spark, path):
+        return None
+    stored = spark.read.parquet(path).where(F.col("batch_id") <= done)
+    newest = stored.groupBy("bucket").agg(F.max("batch_id").alias("batch_id"))  # one row per bucket
+    return stored.join(F.broadcast(newest), ["bucket", "batch_id"], "left_semi").drop("batch_id")
+
+
+def _last_done(spark: SparkSession, root: str) -> int:
+    return max((int(r.id) for r in spark.read.schema("id long").parquet(f"{root}/done").collect()), default=-1) if _exists(spark, f"{root}/done") else -1
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -141,10 +157,9 @@ def start_scores(
 ) -> StreamingQuery:
     """After every micro-batch, land the arrived rows, recompute the scored
     rows and King's summaries of the patients in the batch from their whole
-    landed history, and rewrite the buckets holding them; other patients'
-    stored rows are kept as they are.  A replayed batch lands into its own
-    partition again and recomputes the same patients, so the result is the
-    same."""
+    landed history, and write the buckets holding them anew; other patients'
+    rows are taken over as they are.  A replayed batch starts from the buckets before
+    it and writes the same again."""
     landing_path, scored_path, summary_path = f"{root}/landing", f"{root}/scored", f"{root}/kings_terms"
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -181,13 +196,14 @@ def start_scores(
             F.count_if(u.isNull()).alias("u_null"),
         )
         scored = R.drop_empty_rows(aligned, R.ITEMS).select(*[c for c in R.SCORED_COLUMNS if c != "kings_c"], "bucket")
-        for fresh, path, name in ((scored, scored_path, "scored"), (summary, summary_path, "terms")):
-            if _exists(spark, path):
-                old = spark.read.parquet(path).where(F.col("bucket").isin(*touched))
-                kept = _same_pid(old, arrived, "left_anti").select(*fresh.columns)
-            else:
-                kept = fresh.limit(0)
-            _replace_buckets(spark, kept, fresh, path, f"{staged}/{name}")
+        for fresh, path in ((scored, scored_path), (summary, summary_path)):
+            old = _current_buckets(spark, path, batch_id - 1)
+            if old is not None:
+                fresh = fresh.unionByName(_same_pid(old.where(F.col("bucket").isin(*touched)), arrived, "left_anti").select(*fresh.columns))
+            versioned = fresh.withColumn("batch_id", F.lit(batch_id).cast("long"))
+            versioned.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket", "batch_id").parquet(path)
+        delete_folder(spark, staged)
+        spark.range(batch_id, batch_id + 1).coalesce(1).write.mode("append").parquet(f"{root}/done")
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -197,8 +213,8 @@ def start_scores(
 def read_scores(spark: SparkSession, root: str) -> DataFrame:
     """The scored assessments table with the King's stage resolved from the
     per-patient summaries (one small aggregate, used as a scalar)."""
-    scored = spark.read.parquet(f"{root}/scored")
-    terms = spark.read.parquet(f"{root}/kings_terms")
+    done = _last_done(spark, root)
+    scored, terms = (_current_buckets(spark, f"{root}/{table}", done) for table in ("scored", "kings_terms"))
 
     def resolve(true_col: str, null_col: str):
         return (

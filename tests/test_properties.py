@@ -15,6 +15,7 @@ from cohortflow.operators.versions import latest_versions
 from cohortflow.operators.windows import fill_forward, fill_forward_single_task, first_per_group
 from cohortflow.plans import audits as A
 from cohortflow.plans import jobs
+from cohortflow.plans import registry as R
 from cohortflow.sources.reports import read_report, write_report
 
 
@@ -152,9 +153,10 @@ def test_followups_are_unique(spark, small_dir):
 def test_value_audit_counts_add_up(spark, small_dir):
     tables = {t: jobs.raw(spark, small_dir, t) for t in ("pacientes", "datos_clinicos", "datos_antro", "fun_res", "esc_val_ela")}
     kept = A.kept_rows(tables, jobs.patches(spark, small_dir), jobs.exclusions(spark, small_dir))
-    audit = A.value_audit(kept).collect()
+    stored = []
+    audit = A.value_audit(kept, lambda cells: stored.extend(cells.collect())).collect()
     assert all(r.n_null + r.n_marker + r.n_rejected + r.n_valid == r.n_rows for r in audit)
-    rejected = Counter((r.table_name, r.column_name) for r in A.rejected_values(kept).collect())
+    rejected = Counter((r.table_name, r.column_name) for r in stored)
     assert rejected == Counter({(r.table_name, r.column_name): r.n_rejected for r in audit if r.n_rejected})
     by_table = {r.table_name: r.n_rows for r in audit}
     assert by_table["esc_val_ela"] == tables["esc_val_ela"].dropna(subset=["pid", "fecha_visita_esc_val_ela"]).count()
@@ -201,9 +203,12 @@ def test_latest_status_is_each_patients_last_date(spark, small_dir):
 
 
 def test_yearly_visit_exports(spark, small_dir):
+    in_year = {(r.pid, r.fecha_visita) for r in jobs.filter_year(spark, small_dir).collect()}
+    records = R.clean_clinical(jobs.raw(spark, small_dir, "datos_clinicos")).collect()
+    altered = {r.pid for r in records if r.estudio_gen_kennedy == "Alterado"}
     kennedy = jobs.kennedy_visits_report(spark, small_dir).collect()
-    assert all(r.fecha_visita.year == 2022 and r.estudio_gen_kennedy in ("Normal", "Alterado") for r in kennedy)
+    assert {(r.pid, r.fecha_visita) for r in kennedy} == {v for v in in_year if v[0] in altered}
+    diagnoses = jobs.raw(spark, small_dir, "diagnosticos").collect()
+    atrophy = {r.pid for r in diagnoses if (r.enfermedad or "").strip().upper() == "AME"}
     visits = jobs.ame_visits_report(spark, small_dir).collect()
-    in_year = jobs.filter_year(spark, small_dir).collect()
-    assert {(r.pid, r.fecha_visita) for r in visits} == {(r.pid, r.fecha_visita) for r in in_year}
-    assert all(r.has_functional or r.has_respiratory or r.has_nutrition for r in visits)
+    assert {(r.pid, r.fecha_visita) for r in visits} == {v for v in in_year if v[0] in atrophy}
