@@ -9,6 +9,7 @@ is set) and return what was written, read back.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +39,7 @@ from cohortflow.operators.versions import latest_versions
 from cohortflow.operators.windows import fill_forward
 from cohortflow.plans import audits as A
 from cohortflow.plans import cohorts as K
+from cohortflow.plans import forecast, outcomes
 from cohortflow.plans import registry as R
 from cohortflow.sources.reports import read_csv_report, read_report, write_report, write_table
 from cohortflow.sources.staging import Staging
@@ -45,6 +47,7 @@ from cohortflow.sources.store import dataset_folder, publish
 from cohortflow.sources.tables import read_exclusions, read_form_table, read_patches, table_path
 
 DEFAULT_YEAR = 2022
+LAST_FORECAST_DAY = dt.date(2022, 2, 24)  # a year before the snapshot, so that every outcome is known
 RAW_DATES = (
     "fecha_visita_datos_antro",
     "fecha_indicacion_peg",
@@ -440,6 +443,40 @@ def latest_functional_status(spark: SparkSession, root: str) -> DataFrame:
     return A.latest_status(scored(spark, root))
 
 
+# -- course of disease ----------------------------------------------------------------------
+
+
+def patient_milestones(spark: SparkSession, root: str) -> DataFrame:
+    """First date of each milestone from diagnosis to death, per patient."""
+    return outcomes.milestones(
+        clinical_table(spark, root), patients_table(spark, root), functional_table(spark, root), respiratory_table(spark, root), nutrition_table(spark, root)
+    )
+
+
+def progression_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly change of each patient's ALSFRS-R total."""
+    return outcomes.progression_rates(scored(spark, root))
+
+
+def survival_by_phenotype(spark: SparkSession, root: str) -> DataFrame:
+    """Kaplan-Meier survival after diagnosis for each phenotype."""
+    return outcomes.survival_by_phenotype(clinical_table(spark, root), patients_table(spark, root), timeline(spark, root))
+
+
+def score_discrepancies(spark: SparkSession, root: str) -> DataFrame:
+    """Typed scores that differ from those computed from the items."""
+    prepared = R.prepare_functional(raw(spark, root, "esc_val_ela"))
+    stated = {f"stated_{c}": F.col(c) for c in ("total", "total_bulbar", "mitos")}
+    functional = R.type_functional(prepared.withColumns(stated), keep_ids=True)
+    rows = R.peg_status_asof(functional, nutrition_table(spark, root, keep_ids=True), keep=[*R.ITEMS, "kings_r", *stated])
+    return outcomes.score_discrepancies(rows, S.deficit_terms(functional))
+
+
+def peg_need_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast at each assessment of a feeding tube being indicated in a year."""
+    return forecast.peg_need_forecast(scored(spark, root), nutrition_table(spark, root), LAST_FORECAST_DAY)
+
+
 # -- table pipelines ----------------------------------------------------------------------
 
 
