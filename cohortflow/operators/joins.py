@@ -44,3 +44,20 @@ def anti_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame
         term = left[k] == keys[f"_k{i}"]
         cond = term if cond is None else cond & term
     return left.join(keys, cond, "left_anti")
+
+
+def null_safe_anti_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Rows of ``left`` whose key, NULL equal to NULL, no row of ``right`` has."""
+    keys = right.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(on)])
+    return left.join(keys, [F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(on)], "left_anti")
+
+
+def with_missing_keys(rows: DataFrame, others: Sequence[DataFrame], on: Sequence[str]) -> DataFrame:
+    """``rows`` and, once each, the keys that only the other tables have: what a
+    left join of all distinct keys with ``rows`` gives.  The rows themselves are
+    not shuffled, so a key with very many rows costs no more than others."""
+    keys = rows.select(*on, F.lit(True).alias("_own"))
+    for other in others:
+        keys = keys.unionByName(other.select(*on, F.lit(False).alias("_own")))
+    missing = keys.groupBy(*on).agg(F.bool_or("_own").alias("_own")).where("NOT _own").drop("_own")
+    return rows.select(*on, *[c for c in rows.columns if c not in on]).unionByName(missing, allowMissingColumns=True)

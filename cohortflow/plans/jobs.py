@@ -32,11 +32,11 @@ from cohortflow.functions.cleaning import (
 from cohortflow.functions import vocab as V
 from cohortflow.operators import columns as C
 from cohortflow.operators.components import link_patients
-from cohortflow.operators.joins import left_join
+from cohortflow.operators.joins import left_join, with_missing_keys
 from cohortflow.operators import rows as row_ops
 from cohortflow.operators.rows import delete_rows, in_year, patch_rows
 from cohortflow.operators.versions import latest_versions
-from cohortflow.operators.windows import fill_forward
+from cohortflow.operators.windows import fill_forward, undated_slices
 from cohortflow.plans import audits as A
 from cohortflow.plans import cohorts as K
 from cohortflow.plans import forecast, outcomes
@@ -103,10 +103,15 @@ def asof_rows(spark: SparkSession, root: str) -> DataFrame:
     return R.peg_status_asof(functional_table(spark, root, keep_ids=True), nutrition_table(spark, root, keep_ids=True))
 
 
-def scored(spark: SparkSession, root: str) -> DataFrame:
-    functional = functional_table(spark, root, keep_ids=True)
-    nutrition = nutrition_table(spark, root, keep_ids=True)
-    visits = R.followups(functional, respiratory_table(spark, root), nutrition)
+def scored(spark: SparkSession, root: str, staging: Staging | None = None) -> DataFrame:
+    """Scored assessments.  The cleaned visit tables are stored once, since the
+    timeline, the joins and the table-wide terms all read them; whoever passes
+    ``staging`` can delete them afterwards."""
+    staging = staging or Staging(spark, "scores")
+    peg = ["id", "updated_datetime", "pid", "fecha_visita", "indicacion_peg", "portador_peg"]
+    functional = staging.write(functional_table(spark, root, keep_ids=True))
+    nutrition = staging.write(nutrition_table(spark, root, keep_ids=True).select(peg))
+    visits = staging.write(R.followups(functional, respiratory_table(spark, root), nutrition))
     return R.functional_scores(visits, functional, nutrition)
 
 
@@ -387,19 +392,21 @@ def join_patients(spark: SparkSession, root: str) -> DataFrame:
 
 def join_timeline(spark: SparkSession, root: str) -> DataFrame:
     """Assessments aligned to the timeline, dates without one kept."""
-    return left_join(timeline(spark, root), functional_table(spark, root), ["pid", "fecha_visita"])
+    others = [respiratory_table(spark, root), nutrition_table(spark, root)]
+    return with_missing_keys(functional_table(spark, root), others, ["pid", "fecha_visita"])
 
 
 def join_fanout(spark: SparkSession, root: str) -> DataFrame:
     """PEG status of every same-day nutrition visit attached to the timeline."""
     n = nutrition_table(spark, root).select("pid", "fecha_visita", "indicacion_peg", "portador_peg")
-    return left_join(timeline(spark, root), n, ["pid", "fecha_visita"])
+    return with_missing_keys(n, [functional_table(spark, root), respiratory_table(spark, root)], ["pid", "fecha_visita"])
 
 
 def fill_peg_forward(spark: SparkSession, root: str) -> DataFrame:
     """PEG indication and carrier status carried forward per patient."""
-    n = nutrition_table(spark, root, keep_ids=True)
-    filled = fill_forward(n, ["indicacion_peg", "portador_peg"], by=["pid"], order=["fecha_visita", "id", "updated_datetime"])
+    n = nutrition_table(spark, root, keep_ids=True).withColumn("_slice", undated_slices("fecha_visita", "id"))
+    order = ["fecha_visita", "_slice", "id", "updated_datetime"]
+    filled = fill_forward(n, ["indicacion_peg", "portador_peg"], by=["pid"], order=order, chunk=order[:2])
     return filled.select("id", "pid", "fecha_visita", "indicacion_peg", "portador_peg")
 
 
@@ -512,7 +519,10 @@ def followups(spark: SparkSession, root: str) -> DataFrame:
 
 def functional_scores(spark: SparkSession, root: str) -> DataFrame:
     """Scored assessments, written sorted by patient and date."""
-    return _publish(spark, root, scored(spark, root), "functional_scores", ["pid", "fecha_visita"])
+    staging = Staging(spark, "scores")
+    stored = _publish(spark, root, scored(spark, root, staging), "functional_scores", ["pid", "fecha_visita"])
+    staging.drop_all()
+    return stored
 
 
 REPORT_SCHEMA = {

@@ -39,3 +39,8 @@ class Staging:
     def drop(self, stored: DataFrame) -> None:
         """Delete a table that this object wrote."""
         delete_folder(self.spark, next(path for table, path in self._written if table is stored))
+
+    def drop_all(self) -> None:
+        """Delete every table that this object wrote."""
+        for _, path in self._written:
+            delete_folder(self.spark, path)
