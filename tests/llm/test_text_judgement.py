@@ -72,6 +72,20 @@ def test_notices_match_their_licence_only(spark):
     assert licences == {**{n: name for n, (name, _) in enumerate(TEMPLATES)}, len(TEMPLATES) + 1: "MIT"}
 
 
+def test_notices_inside_longer_passages_are_found(spark):
+    wrapped = TEMPLATES[3][1].replace(" ", "\n")
+    texts = [
+        "Copyright (c) 2021 Jane Doe. Released under the MIT License.",  # an invented holder
+        TEMPLATES[2][1] + " See the LICENSE file for details and the list of authors.",
+        "\n".join(prose(4) for _ in range(70)) + "\n" + wrapped + "\n" + prose(9),
+        f"{prose(20)} {TEMPLATES[1][1]} {TEMPLATES[9][1]} {prose(20)} {TEMPLATES[1][1]}",
+        "The license of the work is under the terms of this project.",
+    ]
+    found = license_notices(documents(spark, texts)).collect()
+    assert sorted((r.doc_id, r.license, r.dice) for r in found) == [(0, "MIT", 1.0), (1, "MIT", 1.0), (2, "MIT", 1.0), (3, "BSD", 1.0), (3, "MIT", 1.0)]
+    assert {r.passage for r in found if r.doc_id == 0} == {"released under the mit license"}
+
+
 @pytest.mark.parametrize("least", [0.0, 1.0])
 def test_mixture_reaches_its_weights(spark, least):
     vocabularies = {"x": WORDS[:100], "y": WORDS[100:200]}
