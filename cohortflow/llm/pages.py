@@ -3,7 +3,7 @@
 Menus, notices and other furniture repeat across the pages of a host.  Every
 element outside running prose is reduced to a hash of its subtree (tags and text,
 no attributes), and Spark counts for each host on how many different pages it
-occurs.  Subtrees that recur on many of them are deleted.  What repeats too little
+occurs.  Subtrees that recur on ``MIN_PAGES`` of them are deleted.  What repeats too little
 to be counted is recognised by element, role or class names.  The text of the
 ``main`` element remains, else of the ``article`` elements, else of the page.
 
@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 from cohortflow.sources.staging import Staging
 
 MIN_PAGES = 5  # different pages of a host with the same subtree
-MIN_SHARE = 0.1  # of the host's pages; bounds the number of templates per host
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -155,19 +154,19 @@ def main_text(html: str | None, templates: frozenset[int] = frozenset()) -> str:
 
 
 def site_templates(pages: DataFrame, host: Column, html_col: str = "html") -> DataFrame:
-    """``(host, templates)``: subtrees that recur on at least ``MIN_PAGES``
-    different pages and on a share of ``MIN_SHARE`` of their host."""
+    """``(host, page, templates)``: for each page, by the hash of its html, its
+    subtrees that recur on at least ``MIN_PAGES`` different pages of the host."""
 
     @F.pandas_udf("array<long>")
     def subtrees(htmls: pd.Series) -> pd.Series:
         return htmls.map(lambda html: sorted({e.subtree for e in parse(html)[0] if e.counted}))
 
+    staging = Staging(pages.sparkSession, "site-templates")
     named = pages.select(host.alias("host"), F.xxhash64(html_col).alias("page"), F.coalesce(F.col(html_col), F.lit("")).alias("html")).where("host != ''")
-    sizes = named.select("host", "page").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("n_pages"))
-    seen = named.select("host", "page", F.explode(subtrees("html")).alias("subtree")).distinct()
-    counts = seen.groupBy("host", "subtree").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= MIN_PAGES)
-    recurring = counts.join(sizes, "host").where(F.col("n") >= MIN_SHARE * F.col("n_pages"))
-    return recurring.groupBy("host").agg(F.collect_list("subtree").alias("templates"))
+    seen = staging.write(named.select("host", "page", subtrees("html").alias("subtrees"))).select("host", "page", F.explode("subtrees").alias("subtree")).distinct()
+    # stored tables have a known size: Spark broadcasts them only if they are small
+    recurring = staging.write(seen.groupBy("host", "subtree").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= MIN_PAGES).select("host", "subtree"))
+    return staging.write(seen.join(recurring, ["host", "subtree"]).groupBy("host", "page").agg(F.collect_list("subtree").alias("templates")))
 
 
 def page_texts(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -179,13 +178,12 @@ def page_texts(pages: DataFrame, url_col: str = "url", html_col: str = "html") -
     ``text`` or ``n_chars`` are replaced.
     """
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url_col), F.lit("")), r"^[A-Za-z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
-    templates = Staging(pages.sparkSession, "site-templates").write(site_templates(pages, host, html_col))
+    templates = site_templates(pages, host, html_col).toDF("_host", "_page", "_templates")
 
     @F.pandas_udf("string")
     def text(htmls: pd.Series, known: pd.Series) -> pd.Series:
         return pd.Series([main_text(h, frozenset(() if k is None else k)) for h, k in zip(htmls, known)], dtype=object)
 
-    # stored templates have a known size: Spark broadcasts them only if they are small
-    joined = pages.withColumn("_host", host).join(templates.withColumnRenamed("host", "_host").withColumnRenamed("templates", "_templates"), "_host", "left")
+    joined = pages.withColumn("_host", host).withColumn("_page", F.xxhash64(html_col)).join(templates, ["_host", "_page"], "left")
     kept = [c for c in pages.columns if c not in (html_col, "text", "n_chars")]
     return joined.select(*kept, text(html_col, "_templates").alias("text")).withColumn("n_chars", F.length("text").cast("long"))

@@ -123,3 +123,10 @@ def test_recurring_subtrees_go_but_copied_articles_stay(spark):
     assert not any("Follow" in found[n] for n in range(20)) and all(len(found[n].split()) == 20 for n in range(20))
     assert all(len(found[n].split()) == 60 for n in range(20, 40))
     assert "Follow" in found[40] and found[41] == found[42] == "" and "Follow" in found[43]
+
+
+def test_a_block_on_few_pages_of_a_large_host_goes(spark):
+    menu = "<div><a>Section menu</a></div>"
+    pages = [(n, f"https://a.example/{n}", f"<body>{menu if n < 6 else ''}<div><p>{prose(20)}</p></div></body>") for n in range(200)]
+    found = page_texts(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert len(found) == 200 and all(len(r.text.split()) == 20 for r in found)
