@@ -4,8 +4,9 @@ Menus, notices and other furniture repeat across the pages of a host.  Every
 element outside running prose is reduced to a hash of its subtree (tags and text,
 no attributes), and Spark counts for each host on how many different pages it
 occurs.  Subtrees that recur on ``MIN_PAGES`` of them are deleted.  What repeats too little
-to be counted is recognised by element, role or class names.  The text of the
-``main`` element remains, else of the ``article`` elements, else of the page.
+to be counted is recognised by element, role or class names; a name never deletes an
+element that holds most of the text of the page, its ``main`` or its articles.  The
+text of the ``main`` element remains, else of the ``article`` elements, else of the page.
 
 Prose inside an article is never counted: articles may be copied or share
 passages, and these belong to each of them.
@@ -18,6 +19,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
 
+import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -58,7 +60,8 @@ FURNITURE_NAMES = frozenset(
 @dataclass(slots=True)
 class Element:
     tag: str
-    furniture: bool
+    furniture: bool  # by its tag
+    named: bool  # as furniture
     counted: bool
     parts: list[str]
     subtree: int = 0
@@ -115,10 +118,12 @@ def parse(html: str) -> tuple[list[Element], list[str | int]]:
         prose = tag in PROSE and bool(inside & {"article", "main"})
         names = NAMES.findall(found["attributes"])
         words = {w.lower() for name in names for w in NAME_PARTS.findall(name)}
-        furniture = tag in FURNITURE or bool(words & FURNITURE_NAMES) or (tag == "header" or "header" in words) and not inside & {"article", "main"}
+        heads_page = not inside & {"article", "main"}
+        furniture = tag in FURNITURE or tag == "header" and heads_page
+        named = bool(words & FURNITURE_NAMES) or "header" in words and heads_page
         if tag in ("html", "body", "main", "article"):
-            furniture = tag == "article" and bool(words & {"comment", "comments", "related", "ad", "ads", "promo"})
-        elements.append(Element(tag, furniture, tag in BLOCKS and not prose and tag not in ("html", "body", "main", "article"), []))
+            named = tag == "article" and bool(words & {"comment", "comments", "related", "ad", "ads", "promo"})
+        elements.append(Element(tag, furniture, named, tag in BLOCKS and not prose and tag not in ("html", "body", "main", "article"), []))
         order.append(len(elements) - 1)
         if tag in VOID:
             order.append(~(len(elements) - 1))
@@ -129,11 +134,32 @@ def parse(html: str) -> tuple[list[Element], list[str | int]]:
     return elements, order
 
 
+def named_furniture(elements: list[Element], order: list[str | int]) -> list[bool]:
+    """Whether each element is furniture by its name, and does not hold more than
+    half of the text of the page, of ``main`` or of the articles."""
+    if not any(e.named for e in elements):
+        return [False] * len(elements)
+    held = np.zeros((len(elements), 3), np.int64)
+    total, within = np.zeros(3, np.int64), np.array([1, 0, 0])
+    deleted = 0
+    for part in order:
+        if isinstance(part, str):
+            if not deleted:
+                total += (within > 0) * len("".join(part.split()))
+            continue
+        n, change = (part, 1) if part >= 0 else (~part, -1)
+        element = elements[n]
+        deleted += change * element.furniture
+        within += (0, change * (element.tag == "main"), change * (element.tag == "article" and not element.named))
+        held[n] = total - held[n]  # the total before it, then what it added
+    return [e.named and not most for e, most in zip(elements, (2 * held > total).any(axis=1).tolist())]
+
+
 def main_text(html: str | None, templates: frozenset[int] = frozenset()) -> str:
     """The main text of a page: one line per block, white space as single blanks,
     blocks two line breaks apart.  ``templates`` are subtrees to delete."""
     elements, order = parse(html or "")
-    gone = [e.furniture or e.counted and e.subtree in templates for e in elements]
+    gone = [e.furniture or named or e.counted and e.subtree in templates for e, named in zip(elements, named_furniture(elements, order))]
     region = next((t for t in ("main", "article") if any(e.tag == t and not g for e, g in zip(elements, gone))), None)
     blocks: list[list[str]] = [[]]
     deleted, inside = 0, int(region is None)
@@ -172,7 +198,8 @@ def site_templates(pages: DataFrame, host: Column, html_col: str = "html") -> Da
 def page_texts(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """``pages`` without the html, with the columns ``text`` and ``n_chars``.
 
-    NULL and empty pages, and pages of nothing but furniture, have an empty text.
+    NULL and empty pages, and pages of nothing but furniture elements, have an empty
+    text.
     A page without a host in its address is cleaned by names alone.  Repeated
     pages count once as evidence and keep their rows.  Columns of ``pages`` named
     ``text`` or ``n_chars`` are replaced.

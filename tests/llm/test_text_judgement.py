@@ -130,3 +130,13 @@ def test_a_block_on_few_pages_of_a_large_host_goes(spark):
     pages = [(n, f"https://a.example/{n}", f"<body>{menu if n < 6 else ''}<div><p>{prose(20)}</p></div></body>") for n in range(200)]
     found = page_texts(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
     assert len(found) == 200 and all(len(r.text.split()) == 20 for r in found)
+
+
+@pytest.mark.parametrize("name", ["content has-sidebar", "social", "notice-page", "search", "related", "has-header"])
+def test_names_of_wrappers_do_not_delete_the_text(name):
+    furniture = "<div class='sidebar'>Top ten</div>"
+    comments = f"<div id='comments'><p>{prose(90)}</p></div>"
+    for body in ("<article><p>The text of the page</p></article>", "<main><p>The text of the page</p></main>"):
+        assert main_text(f"<body><div class='{name}'>{furniture}{body}</div>{comments}</body>") == "The text of the page"
+        assert main_text(f"<body>{body.replace('<p>', f'<div id={name.split()[0]}><p>')}{comments}</body>") == "The text of the page"
+    assert main_text(f"<body><div class='{name}'>{furniture}<p>The text of the page</p></div></body>") == "The text of the page"
