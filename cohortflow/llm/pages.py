@@ -8,8 +8,10 @@ to be counted is recognised by element, role or class names; a name never delete
 element that holds most of the text of the page, its ``main`` or its articles.  The
 text of the ``main`` element remains, else of the ``article`` elements, else of the page.
 
-Prose inside an article is never counted: articles may be copied or share
-passages, and these belong to each of them.
+Articles may be copied or share passages, and these belong to each of them.  Prose
+elements inside ``article`` or ``main`` are therefore never counted, nor is a block
+that holds most of its article's text.  Other blocks there, such as lists and tables,
+count once for each different text around them, however many pages repeat it.
 """
 
 from __future__ import annotations
@@ -134,6 +136,45 @@ def parse(html: str) -> tuple[list[Element], list[str | int]]:
     return elements, order
 
 
+def counted_subtrees(html: str | None) -> list[dict]:
+    """The subtrees of a page that may be templates; inside ``article`` or ``main``
+    with a hash of the longest text around them there."""
+    elements, order = parse(html or "")
+    around: dict[int, tuple[int, str]] = {}
+    sizes, region_of = [0] * len(elements), {}
+    for forward in (True, False):
+        longest = [(0, "")]  # text so far of the page and of each open region
+        regions: list[int] = []
+        total = 0
+        for part in order if forward else reversed(order):
+            if isinstance(part, str):
+                words = " ".join(part.split())
+                longest[-1] = max(longest[-1], (len(words), words))
+                total += len(words)
+                continue
+            n, opens = (part, forward) if part >= 0 else (~part, not forward)
+            if opens:
+                sizes[n] = total
+                if regions and elements[n].counted:
+                    region_of[n] = regions[-1]
+                    around[n] = max(around.get(n, (0, "")), longest[-1])
+                if elements[n].tag in ("article", "main"):
+                    regions.append(n)
+                    longest.append((0, ""))
+            else:
+                sizes[n] = total - sizes[n]
+                if elements[n].tag in ("article", "main"):
+                    regions.pop()
+                    inner = longest.pop()
+                    longest[-1] = max(longest[-1], inner)
+    found = {
+        (e.subtree, xxhash.xxh64_intdigest(around[n][1]) - (1 << 63) if n in around else None)
+        for n, e in enumerate(elements)
+        if e.counted and (n not in region_of or 2 * sizes[n] <= sizes[region_of[n]])
+    }
+    return [{"subtree": subtree, "around": text} for subtree, text in found]
+
+
 def named_furniture(elements: list[Element], order: list[str | int]) -> list[bool]:
     """Whether each element is furniture by its name, and does not hold more than
     half of the text of the page, of ``main`` or of the articles."""
@@ -181,18 +222,20 @@ def main_text(html: str | None, templates: frozenset[int] = frozenset()) -> str:
 
 def site_templates(pages: DataFrame, host: Column, html_col: str = "html") -> DataFrame:
     """``(host, page, templates)``: for each page, by the hash of its html, its
-    subtrees that recur on at least ``MIN_PAGES`` different pages of the host."""
+    subtrees that recur on at least ``MIN_PAGES`` different pages of the host, or in
+    as many different articles."""
 
-    @F.pandas_udf("array<long>")
+    @F.pandas_udf("array<struct<subtree:long,around:long>>")
     def subtrees(htmls: pd.Series) -> pd.Series:
-        return htmls.map(lambda html: sorted({e.subtree for e in parse(html)[0] if e.counted}))
+        return htmls.map(counted_subtrees)
 
     staging = Staging(pages.sparkSession, "site-templates")
     named = pages.select(host.alias("host"), F.xxhash64(html_col).alias("page"), F.coalesce(F.col(html_col), F.lit("")).alias("html")).where("host != ''")
-    seen = staging.write(named.select("host", "page", subtrees("html").alias("subtrees"))).select("host", "page", F.explode("subtrees").alias("subtree")).distinct()
+    seen = staging.write(named.select("host", "page", subtrees("html").alias("subtrees"))).select("host", "page", F.inline("subtrees"))
+    places = seen.select("host", "subtree", F.coalesce("around", "page").alias("place")).distinct()
     # stored tables have a known size: Spark broadcasts them only if they are small
-    recurring = staging.write(seen.groupBy("host", "subtree").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= MIN_PAGES).select("host", "subtree"))
-    return staging.write(seen.join(recurring, ["host", "subtree"]).groupBy("host", "page").agg(F.collect_list("subtree").alias("templates")))
+    recurring = staging.write(places.groupBy("host", "subtree").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= MIN_PAGES).select("host", "subtree"))
+    return staging.write(seen.join(recurring, ["host", "subtree"]).groupBy("host", "page").agg(F.collect_set("subtree").alias("templates")))
 
 
 def page_texts(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:

@@ -140,3 +140,14 @@ def test_names_of_wrappers_do_not_delete_the_text(name):
         assert main_text(f"<body><div class='{name}'>{furniture}{body}</div>{comments}</body>") == "The text of the page"
         assert main_text(f"<body>{body.replace('<p>', f'<div id={name.split()[0]}><p>')}{comments}</body>") == "The text of the page"
     assert main_text(f"<body><div class='{name}'>{furniture}<p>The text of the page</p></div></body>") == "The text of the page"
+
+
+def test_copied_articles_keep_lists_tables_and_nested_blocks(spark):
+    rows = "".join(f"<tr><td>{prose(3)}</td></tr>" for _ in range(3))
+    parts = f"<p>{prose(40)}</p><ul><li>{prose(4)}<li>{prose(4)}</ul><table>{rows}</table><div><div>{prose(9)}</div><section>{prose(9)}</section></div>"
+    share = "<div>Tell your friends</div>"
+    pages = [(n, f"https://a.example/{n}", f"<body><div>{prose(5)}</div><article>{parts}</article></body>") for n in range(20)]
+    pages += [(n, f"https://b.example/{n}", f"<body><main><div>{parts}</div><span>{prose(2)}</span></main></body>") for n in range(20, 40)]
+    pages += [(n, f"https://c.example/{n}", f"<body><article><p>{prose(20)}</p>{share}</article></body>") for n in range(40, 60)]
+    found = {r.page_id: len(r.text.split()) for r in page_texts(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert found == {n: 75 if n < 20 else 77 if n < 40 else 20 for n in range(60)}
