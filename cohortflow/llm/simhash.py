@@ -176,8 +176,13 @@ def near_duplicates(
 
 
 def keep_one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the near copies: of each group the row with the smallest
-    id stays, with all its columns."""
-    found = near_duplicates(docs, id_col, text_col)
-    copies = found.where(F.col(id_col) != F.col("component_id")).select(id_col)
-    return docs.join(copies, id_col, "left_anti")
+    """``docs`` without the near copies: of each group one row stays, with all its
+    columns.  It is one with the smallest id; a NULL id counts as the largest.
+
+    Rows are told apart by a stored key, so ids may repeat or be missing.
+    """
+    keyed = Staging(docs.sparkSession, "rows").write(docs.withColumn("_row", F.monotonically_increasing_id()))
+    place = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), F.col("_row").alias("row"))
+    found = near_duplicates(keyed.select(place.alias("place"), F.col(text_col).alias("text")), "place", "text")
+    copies = found.where(F.col("place.row") != F.col("component_id.row")).select(F.col("place.row").alias("_row"))
+    return keyed.join(copies, "_row", "left_anti").select(*docs.columns)

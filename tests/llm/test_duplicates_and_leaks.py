@@ -38,6 +38,15 @@ def test_groups_equal_brute_force(spark):
     assert kept.columns == documents(spark, texts).columns
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    rng = random.Random(3)
+    a, b, c, d = (" ".join(rng.choices([f"w{n}" for n in range(500)], k=200)) for _ in range(4))
+    rows = [(1, a), (1, a), (2, a), (None, a), (2, b), (None, c), (None, c), (3, d), (3, d + " end")]
+    kept = keep_one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(kept) == 4
+    assert {(r.doc_id, r.text.removesuffix(" end")) for r in kept} == {(1, a), (2, b), (None, c), (3, d)}
+
+
 def test_many_small_tiles_lose_no_link(spark):
     rng = np.random.default_rng(2)
     base = rng.integers(0, 2**63, 150, dtype=np.uint64)
