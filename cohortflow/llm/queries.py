@@ -9,7 +9,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortflow.llm import decontaminate, licenses, mixing, pages, quality, simhash, token_counts, token_files, toxicity
+from cohortflow.llm import decontaminate, embeddings, licenses, mixing, pages, quality, simhash, token_counts, token_files, toxicity
 from cohortflow.sources.tables import table_path
 
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -84,3 +84,10 @@ def license_notices(spark: SparkSession, root: str) -> DataFrame:
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """Main text of every web page."""
     return pages.page_texts(read(spark, root, "pages")).select("page_id", "url", "text", "n_chars")
+
+
+def similar_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Links and group of every embedding."""
+    return embeddings.linked_vectors(read(spark, root, "embeddings"))
+
+

@@ -71,7 +71,7 @@ def as_hex(fingerprints: Column | str) -> Column:
     return F.lower(F.lpad(F.hex(fingerprints), 16, "0"))
 
 
-def _join_trees(parent: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+def join_trees(parent: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Union the trees of ``a[i]`` and ``b[i]``; every node points to its root."""
     while True:
         root_a, root_b = parent[a], parent[b]
@@ -109,7 +109,7 @@ def tile_links(left: np.ndarray, right: np.ndarray | None, radius: int) -> tuple
             rows, columns = x[i * BLOCK_ROWS :][:BLOCK_ROWS], y[j * BLOCK_ROWS :][:BLOCK_ROWS]
             near = np.bitwise_count(rows[:, None] ^ columns[None, :]) <= radius
             a, b = np.nonzero(near)
-            parent = _join_trees(parent, a + i * BLOCK_ROWS, b + j * BLOCK_ROWS + shift)
+            parent = join_trees(parent, a + i * BLOCK_ROWS, b + j * BLOCK_ROWS + shift)
     linked = np.flatnonzero(parent != np.arange(len(nodes)))
     return nodes[linked], nodes[parent[linked]]
 
