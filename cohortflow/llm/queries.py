@@ -9,7 +9,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortflow.llm import decontaminate, embeddings, licenses, mixing, pages, quality, simhash, token_counts, token_files, toxicity
+from cohortflow.llm import decontaminate, divergence, embeddings, licenses, mixing, pages, quality, simhash, token_counts, token_files, toxicity
 from cohortflow.sources.tables import table_path
 
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -91,3 +91,6 @@ def similar_embeddings(spark: SparkSession, root: str) -> DataFrame:
     return embeddings.linked_vectors(read(spark, root, "embeddings"))
 
 
+def source_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """How the words of each source differ from its language and other sources."""
+    return divergence.source_divergence(read(spark, root, "documents"))
