@@ -17,11 +17,13 @@ sources that have them.
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,13 +32,16 @@ from cohortflow.sources.staging import Staging
 SCALE = 1_000_000_000
 MIN_DOCS = 3
 TOP_TERMS = 200
-COUNTS_AT_ONCE = 400_000  # counts that a task holds before it passes them on
 # Letters are A-Z, lower-cased, and everything beyond ASCII; the rest separates words.
-WORD_BYTES = bytes(c if c > 127 else ord(chr(c).lower()) if chr(c).isalpha() else 32 for c in range(256))
+WORD_BYTES = np.array([c if c > 127 else ord(chr(c).lower()) if chr(c).isalpha() else 32 for c in range(256)], np.uint8)
 
 
-def words(text: str) -> list[bytes]:
-    return text.encode().translate(WORD_BYTES).split()
+def words(texts: pa.StringArray) -> pa.ListArray:
+    """The words of each text, and empty strings where separators come first or last."""
+    whole = pa.concat_arrays([texts])
+    _, offsets, data = whole.buffers()
+    data = WORD_BYTES[np.frombuffer(data or b"", np.uint8)]
+    return pc.ascii_split_whitespace(type(whole).from_buffers(len(whole), offsets, pa.py_buffer(data), offset=whole.offset))
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -49,31 +54,43 @@ def word_counts(docs: DataFrame) -> DataFrame:
     copies = keyed.groupBy(*key, "source").agg(F.count(F.lit(1)).alias("n")).groupBy(*key).agg(F.collect_list(F.struct("source", "n")).alias("sources"))
     texts = keyed.select(*key, "lang", "text").dropDuplicates(key).join(copies, key).select("lang", "text", "sources.source", "sources.n")
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts, docs = defaultdict(Counter), defaultdict(Counter)  # by language, source and weight
+    return texts.mapInArrow(count_words, "lang string, source string, term string, count long, docs long")
 
-        def table() -> pd.DataFrame:
-            rows = [(lang, source, term.decode(), c * n, docs[lang, source, n][term] * n) for (lang, source, n), terms in counts.items() for term, c in terms.items()]
-            counts.clear(), docs.clear()
-            return pd.DataFrame(rows, columns=["lang", "source", "term", "count", "docs"])
 
-        for batch in batches:
-            for lang, text, sources, weights in zip(batch["lang"], batch["text"], batch["source"], batch["n"]):
-                found = words(text)
-                for source, n in zip(sources, weights.tolist()):
-                    counts[lang, source, n].update(found)
-                    docs[lang, source, n].update(set(found))
-            if sum(map(len, counts.values())) > COUNTS_AT_ONCE:
-                yield table()
-        yield table()
-
-    return texts.mapInPandas(count, "lang string, source string, term string, count long, docs long")
+def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Distinct texts with their sources and weights -> the counts of each batch."""
+    for batch in batches:
+        lists = words(batch.column("text"))
+        terms = lists.flatten().dictionary_encode()
+        text, term = pc.list_parent_indices(lists).to_numpy(), terms.indices.to_numpy()
+        # how often each text has each of its terms
+        in_text, times = np.unique(text.astype(np.int64) * len(terms.dictionary) + term, return_counts=True)
+        text, term = np.divmod(in_text, max(1, len(terms.dictionary)))
+
+        lang, source = (c.dictionary_encode() for c in (batch.column("lang"), batch.column("source").flatten()))
+        sources = pc.list_value_length(batch.column("source")).to_numpy()
+        first = np.cumsum(sources) - sources
+        entry = np.repeat(np.arange(len(text)), sources[text])
+        place = first[text[entry]] + np.arange(len(entry)) - np.repeat(np.cumsum(sources[text]) - sources[text], sources[text])
+        weight = batch.column("n").flatten().to_numpy()[place]
+        group = lang.indices.to_numpy()[text[entry]].astype(np.int64) * len(source.dictionary) + source.indices.to_numpy()[place]
+        keys, at = np.unique(group * len(terms.dictionary) + term[entry], return_inverse=True)
+        count, docs = np.zeros(len(keys), np.int64), np.zeros(len(keys), np.int64)
+        np.add.at(count, at, times[entry] * weight)
+        np.add.at(docs, at, weight)
+        group, term = np.divmod(keys, max(1, len(terms.dictionary)))
+        named = [d.take(pa.array(codes)) for d, codes in ((lang.dictionary, group // max(1, len(source.dictionary))), (source.dictionary, group % max(1, len(source.dictionary))), (terms.dictionary, term))]
+        found = pa.RecordBatch.from_arrays([*named, pa.array(count), pa.array(docs)], ["lang", "source", "term", "count", "docs"])
+        yield found.filter(pc.not_equal(found.column("term"), ""))
 
 
 def probability(count: Column, words: Column | str, vocabulary: Column | str) -> Column:
-    """The scaled probability; decimals, as the product exceeds a long for large counts."""
-    scaled = F.call_function("div", (count + 1).cast("decimal(28,0)") * F.lit(SCALE).cast("decimal(10,0)"), (F.col(words) + F.col(vocabulary)).cast("decimal(20,0)"))
-    return F.when(F.col(words) + F.col(vocabulary) > 0, 1 + scaled).otherwise(1).cast("long")
+    """The scaled probability, 1 if there are no words at all.  Counts whose product
+    with the scale exceeds a long are divided as decimals, which is slower."""
+    total = F.col(words) + F.col(vocabulary)
+    exact = F.call_function("div", (count + 1).cast("decimal(28,0)") * F.lit(SCALE).cast("decimal(10,0)"), total.cast("decimal(20,0)"))
+    scaled = F.when(count + 1 < (1 << 63) // SCALE, F.call_function("div", (count + 1) * F.lit(SCALE), total)).otherwise(exact)
+    return F.when(total > 0, 1 + scaled).otherwise(1).cast("long")
 
 
 def difference(p: Column | str, q: Column | str) -> Column:
@@ -123,8 +140,9 @@ def source_divergence(docs: DataFrame, min_docs: int = MIN_DOCS, top_terms: int
     staging = Staging(docs.sparkSession, "divergence")
     filled = docs.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("lang", "source", "text")])
     counts = staging.write(word_counts(filled).groupBy("lang", "source", "term").agg(F.sum("count").alias("count"), F.sum("docs").alias("docs")))
-    kept = staging.write(counts.groupBy("lang", "term").agg(F.sum("count").alias("all"), F.sum("docs").alias("docs")).where(F.col("docs") >= min_docs).select("lang", "term", "all"))
-    terms = staging.write(counts.join(kept, ["lang", "term"]).select("lang", "source", "term", "count", "all"))
+    totals = counts.groupBy("lang", "term").agg(F.sum("count").alias("all"), F.sum("docs").alias("docs"), F.count(F.lit(1)).alias("sources"))
+    kept = staging.write(totals.where(F.col("docs") >= min_docs).drop("docs"))
+    terms = staging.write(counts.drop("docs").join(kept, ["lang", "term"]))
 
     # one row per language, and one per language and source
     languages = kept.groupBy("lang").agg(F.count(F.lit(1)).alias("vocabulary"), F.sum("all").alias("lang_words"))
@@ -132,8 +150,9 @@ def source_divergence(docs: DataFrame, min_docs: int = MIN_DOCS, top_terms: int
     sources = filled.select("lang", "source").distinct().join(sizes, ["lang", "source"], "left").join(languages, "lang", "left").na.fill(0)
     sources = staging.write(sources.withColumn("p0", probability(F.lit(0), "words", "vocabulary")))
 
-    rated = terms.join(sources, ["lang", "source"]).withColumn("p", probability(F.col("count"), "words", "vocabulary"))
-    usual = rated.withColumn("q", probability(F.col("all"), "lang_words", "vocabulary")).where("p > q")
+    p, q = probability(F.col("count"), "words", "vocabulary"), probability(F.col("all"), "lang_words", "vocabulary")
+    rated = staging.write(terms.join(sources, ["lang", "source"]).select("lang", "source", "term", "sources", p.alias("p"), q.alias("q"), "p0"))
+    usual = rated.where("p > q")
     in_source = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
     top = usual.select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"), difference("p", "q").alias("value"))
     top = top.withColumn("rank", F.row_number().over(in_source)).where(F.col("rank") <= top_terms)
@@ -145,7 +164,7 @@ def source_divergence(docs: DataFrame, min_docs: int = MIN_DOCS, top_terms: int
         alike.select("lang", "source", "item", (F.col("n") * (difference("p", "q0") - difference("p0", "q0"))).alias("value")),
         alike.select("lang", F.col("item").alias("source"), F.col("source").alias("item"), (F.col("n") * (difference("q0", "p") - difference("q0", "p0"))).alias("value")),
     ]
-    by_term = rated.groupBy("lang", "term").agg(F.collect_list(F.struct("source", "p", "p0")).alias("s")).select("lang", "s.source", "s.p", "s.p0")
+    by_term = rated.where("sources > 1").groupBy("lang", "term").agg(F.collect_list(F.struct("source", "p", "p0")).alias("s")).select("lang", "s.source", "s.p", "s.p0")
     both = by_term.mapInPandas(shared_words, "lang string, source string, item string, value long").where("source != item")
     sums = unused.unionByName(used[0]).unionByName(used[1]).unionByName(both).groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
     pairs = sums.select("lang", "source", F.lit("pair").alias("part"), "item", "value", F.row_number().over(in_source).alias("rank"))
