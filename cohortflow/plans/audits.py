@@ -180,7 +180,7 @@ def strict_forms(raw: dict[str, DataFrame], patches: DataFrame, exclusions: Data
     clinical = raw["datos_clinicos"]
     named = patches.withColumn("form", F.col("table_name"))
     excluded = exclusions.select("pid").distinct()
-    present = clinical.select("pid").where(~is_marker(F.col("pid")))
+    present = clinical.select("pid").where(~is_marker(F.col("pid"), empty=False))
     missed = [patches.where(~F.col("table_name").isin(*RENAMES)).select(F.col("table_name").alias("form"))]
     missed += [unmatched_corrections(df, patches.where(F.col("table_name") == t)).select(F.lit(t).alias("form")) for t, df in visits.items()]
     missed.append(excluded.join(present, "pid", "left_anti").select(F.lit("datos_clinicos").alias("form")))
@@ -190,5 +190,5 @@ def strict_forms(raw: dict[str, DataFrame], patches: DataFrame, exclusions: Data
     forms = clinical.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, [*RENAMES, "datos_clinicos"]))).alias("form"), none.alias("made"), none.alias("missed"))
     counts = entries.unionByName(forms).groupBy("form").agg(F.sum("made").alias("corrections"), F.sum("missed").alias("unmatched"))
     corrected = {t: patch_rows(df, patches.where(F.col("table_name") == t), columns=df.columns) for t, df in visits.items()}
-    corrected["datos_clinicos"] = delete_rows(clinical, excluded.where(~is_marker(F.col("pid"))), "pid")
+    corrected["datos_clinicos"] = delete_rows(clinical, excluded.where(~is_marker(F.col("pid"), empty=False)), "pid")
     return counts, corrected

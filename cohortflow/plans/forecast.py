@@ -11,7 +11,6 @@ import datetime as dt
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -68,8 +67,8 @@ def peg_need_forecast(scored: DataFrame, nutrition: DataFrame, last_day: dt.date
     history, names = with_history(patient_days(scored, nutrition))
     asked = history.where((F.col("assessed") == 1) & (F.coalesce("known", F.lit(0)) == 0) & (F.col("fecha_visita") <= F.lit(last_day)))
     fold = F.pmod(F.xxhash64("pid"), F.lit(FOLDS)).cast("int").alias("fold")
-    rows = VectorAssembler(inputCols=names, outputCol="features").transform(asked.select("pid", "fecha_visita", "needed", fold, *names))
-    rows = staging.write(rows.select("pid", "fecha_visita", "fold", F.col("needed").cast("double").alias("label"), "features"))
+    rows = staging.write(asked.select("pid", "fecha_visita", fold, F.col("needed").cast("double").alias("label"), *names))
+    vectors = VectorAssembler(inputCols=names, outputCol="features").transform(rows).select("fold", "label", "features")
     counts = {r["fold"]: (r["n"], r["positive"]) for r in rows.groupBy("fold").agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("positive")).collect()}
     forecast = None
     for held_out in range(FOLDS):
@@ -77,8 +76,10 @@ def peg_need_forecast(scored: DataFrame, nutrition: DataFrame, last_day: dt.date
         n, positive = sum(c[0] for c in others), sum(c[1] for c in others)
         own = rows.where(F.col("fold") == held_out)
         if 0 < positive < n:
-            model = LogisticRegression(regParam=0.001, maxIter=50).fit(rows.where(F.col("fold") != held_out))
-            own = model.transform(own).withColumn("p", vector_to_array("probability")[1])
+            model = LogisticRegression(regParam=0.001, maxIter=50).fit(vectors.where(F.col("fold") != held_out))
+            # the plan holds only the coefficients, not the model
+            odds = sum((F.col(c) * w for c, w in zip(names, model.coefficients.toArray().tolist())), F.lit(model.intercept))
+            own = own.withColumn("p", 1 / (1 + F.exp(-odds)))
         else:
             own = own.withColumn("p", F.lit((positive + 1) / (n + 2)))
         own = own.select("pid", "fecha_visita", (F.col("label") == 1).alias("indicated"), F.col("p").alias("probability"))

@@ -39,7 +39,7 @@ from cohortflow.operators.versions import latest_versions
 from cohortflow.operators.windows import fill_forward, undated_slices
 from cohortflow.plans import audits as A
 from cohortflow.plans import cohorts as K
-from cohortflow.plans import forecast, outcomes
+from cohortflow.plans import forecast, hazards, outcomes, revisions
 from cohortflow.plans import registry as R
 from cohortflow.sources.reports import read_csv_report, read_report, write_report, write_table
 from cohortflow.sources.staging import Staging
@@ -48,6 +48,7 @@ from cohortflow.sources.tables import read_exclusions, read_form_table, read_pat
 
 DEFAULT_YEAR = 2022
 LAST_FORECAST_DAY = dt.date(2022, 2, 24)  # a year before the snapshot, so that every outcome is known
+REVISED_YEARS = range(2013, 2023)
 RAW_DATES = (
     "fecha_visita_datos_antro",
     "fecha_indicacion_peg",
@@ -470,6 +471,25 @@ def survival_by_phenotype(spark: SparkSession, root: str) -> DataFrame:
     return outcomes.survival_by_phenotype(clinical_table(spark, root), patients_table(spark, root), timeline(spark, root))
 
 
+def treatment_periods(spark: SparkSession, root: str) -> DataFrame:
+    """When each patient was on riluzole, feeding tube and ventilation."""
+    return outcomes.treatment_periods(
+        clinical_table(spark, root), patients_table(spark, root), functional_table(spark, root), respiratory_table(spark, root), nutrition_table(spark, root)
+    )
+
+
+def survival_factors(spark: SparkSession, root: str) -> DataFrame:
+    """How age, sex and phenotype change the risk of dying after diagnosis."""
+    return hazards.survival_factors(clinical_table(spark, root), patients_table(spark, root), timeline(spark, root))
+
+
+def report_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """Patients that the yearly first-visit reports have gained or lost since they
+    were exported, on 24 February of the next year."""
+    visits = revisions.dated_visits(*[raw(spark, root, t) for t in ("esc_val_ela", "fun_res", "datos_antro")], patches(spark, root))
+    return revisions.report_revisions(visits, {y: dt.datetime(y + 1, 2, 24, 23, 59, 59) for y in REVISED_YEARS})
+
+
 def score_discrepancies(spark: SparkSession, root: str) -> DataFrame:
     """Typed scores that differ from those computed from the items."""
     prepared = R.prepare_functional(raw(spark, root, "esc_val_ela"))

@@ -3,6 +3,8 @@ that clinicians typed against those computed from the items."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from cohortflow.functions.cleaning import parse_int
 
 MILESTONES = ("diagnosis", "riluzole", "first_visit", "peg_indicated", "peg_fitted", "niv_indicated", "niv_fitted", "death")
 DAYS_PER_YEAR = 365.25
+TREATMENTS = ("riluzole", "peg", "niv")
 
 
 def milestones(
@@ -63,6 +66,20 @@ def progression_rates(scored: DataFrame) -> DataFrame:
     )
 
 
+def follow_up(clinical: DataFrame, patients: DataFrame, timeline: DataFrame) -> DataFrame:
+    """``pid, diagnosed, days, dead``: how long each patient was followed after
+    the first diagnosis, until death or else the last visit.  Patients without
+    either, or whose follow-up ends before it begins, are left out."""
+    events = (
+        clinical.select("pid", F.col("fecha_diagnostico").alias("diagnosed"))
+        .unionByName(patients.select("pid", F.col("fecha_exitus").alias("died")), allowMissingColumns=True)
+        .unionByName(timeline.select("pid", F.col("fecha_visita").alias("seen")), allowMissingColumns=True)
+    )
+    known = events.where("pid IS NOT NULL").groupBy("pid").agg(F.min("diagnosed").alias("diagnosed"), F.min("died").alias("died"), F.max("seen").alias("seen"))
+    days = F.date_diff(F.coalesce("died", "seen"), "diagnosed").alias("days")
+    return known.select("pid", "diagnosed", days, F.col("died").isNotNull().alias("dead")).where("days >= 0")
+
+
 def survival_by_phenotype(clinical: DataFrame, patients: DataFrame, timeline: DataFrame) -> DataFrame:
     """Kaplan-Meier estimate of survival after diagnosis, one row per phenotype
     and day with a death: ``fenotipo_al_diagnostico, days, at_risk, deaths,
@@ -71,15 +88,9 @@ def survival_by_phenotype(clinical: DataFrame, patients: DataFrame, timeline: Da
     Patients without a date of death are censored at their last visit.  Follow-up
     times are counted per phenotype and day before anything is ordered, so the
     windows hold one row per day, however many patients there are."""
-    events = (
-        clinical.select("pid", F.col("fecha_diagnostico").alias("diagnosed"))
-        .unionByName(patients.select("pid", F.col("fecha_exitus").alias("died")), allowMissingColumns=True)
-        .unionByName(timeline.select("pid", F.col("fecha_visita").alias("seen")), allowMissingColumns=True)
-    )
-    known = events.where("pid IS NOT NULL").groupBy("pid").agg(F.min("diagnosed").alias("diagnosed"), F.min("died").alias("died"), F.max("seen").alias("seen"))
-    followed = known.select("pid", F.date_diff(F.coalesce("died", "seen"), "diagnosed").alias("days"), F.col("died").isNotNull().alias("dead")).where("days >= 0")
     phenotypes = clinical.select("pid", "fenotipo_al_diagnostico").distinct()
-    per_day = followed.join(phenotypes, "pid").groupBy("fenotipo_al_diagnostico", "days").agg(F.count(F.lit(1)).alias("leaving"), F.count_if("dead").alias("deaths"))
+    followed = follow_up(clinical, patients, timeline).join(phenotypes, "pid")
+    per_day = followed.groupBy("fenotipo_al_diagnostico", "days").agg(F.count(F.lit(1)).alias("leaving"), F.count_if("dead").alias("deaths"))
     by_day = Window.partitionBy("fenotipo_al_diagnostico").orderBy("days")
     from_day_on = by_day.rowsBetween(Window.currentRow, Window.unboundedFollowing)
     deadly = per_day.withColumn("at_risk", F.sum("leaving").over(from_day_on)).where("deaths > 0")
@@ -87,6 +98,38 @@ def survival_by_phenotype(clinical: DataFrame, patients: DataFrame, timeline: Da
     return deadly.select("fenotipo_al_diagnostico", "days", "at_risk", "deaths", survival.alias("survival"))
 
 
+def treatment_periods(clinical: DataFrame, patients: DataFrame, functional: DataFrame, respiratory: DataFrame, nutrition: DataFrame) -> DataFrame:
+    """``pid, first_day, last_day, riluzole, peg, niv``: when each patient was on
+    which treatments, in longest runs of days with at least one.
+
+    Riluzole is taken from its first start on.  Feeding tube and ventilation are as
+    last recorded, of a day's answers yes wins, and unknown is no.  The last day is
+    that of death, else of the last visit.
+
+    All tables are stacked and brought to one row per patient and day by partial
+    maxima.  So the windows over a patient hold one row per day at most, however
+    many visits there are."""
+    day, on = F.col("fecha_visita").alias("day"), F.lit(True)
+    dated = [
+        clinical.select("pid", F.col("fecha_inicio_riluzol").alias("day"), on.alias("riluzole")),
+        patients.select("pid", F.col("fecha_exitus").alias("day"), on.alias("died")),
+        functional.select("pid", day, on.alias("seen")),
+        respiratory.select("pid", day, on.alias("seen"), F.col("portador_vmni").alias("niv")),
+        nutrition.select("pid", day, on.alias("seen"), F.col("portador_peg").alias("peg")),
+    ]
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), dated).where("pid IS NOT NULL AND day IS NOT NULL")
+    days = stacked.groupBy("pid", "day").agg(*[F.max(c).alias(c) for c in ("died", "seen", *TREATMENTS)])
+    patient = Window.partitionBy("pid")
+    in_order = patient.orderBy("day")
+    end = F.coalesce(F.min(F.when(F.col("died"), F.col("day"))).over(patient), F.max(F.when(F.col("seen"), F.col("day"))).over(patient))
+    known = {t: F.coalesce(F.last(t, ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, 0)), F.lit(False)) for t in TREATMENTS}
+    state = F.struct(*TREATMENTS)
+    changes = days.select("pid", "day", end.alias("end"), *[c.alias(t) for t, c in known.items()]).where("day <= end")
+    changes = changes.withColumn("before", F.lag(state).over(in_order)).where(F.col("before").isNull() | (F.col("before") != state))
+    until = F.coalesce(F.date_sub(F.lead("day").over(in_order), 1), F.col("end"))
+    return changes.select("pid", F.col("day").alias("first_day"), until.alias("last_day"), *TREATMENTS).where("riluzole OR peg OR niv")
+
+
 def score_discrepancies(assessments: DataFrame, kings_terms: Column) -> DataFrame:
     """``id, updated_datetime, score, stated, computed`` for every typed score that
     differs from the computed one.
