@@ -149,13 +149,15 @@ class BenchmarkIndex:
 
 def benchmark_matches(text: Column | str, benchmark: DataFrame, item_col: str = "item_id", item_text: str = "text") -> Column:
     """Array column with the benchmark items that a text contains, each with its
-    similarity, first word and length.  Items without words match nothing."""
+    similarity, first word and length.  Items without words match nothing; one without
+    an id is found like any other."""
     items = benchmark.select(F.col(item_col).cast("long").alias("id"), F.coalesce(F.col(item_text), F.lit("")).alias("text"))
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
     parts = 1 + chars // INDEX_CHARS
 
     def matcher(part: int) -> Column:
-        rows = sorted(tuple(r) for r in items.where(F.pmod(F.xxhash64("id", "text"), F.lit(parts)) == part).collect())
+        rows = [tuple(r) for r in items.where(F.pmod(F.xxhash64("id", "text"), F.lit(parts)) == part).collect()]
+        rows.sort(key=lambda row: (row[0] is None, row[0] or 0, row[1]))
         built: list[BenchmarkIndex] = []
 
         @F.pandas_udf(MATCH_TYPE)

@@ -23,6 +23,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortflow.llm.names import spare_name
 from cohortflow.sources.staging import Staging
 
 FIT_ROWS = 4_000  # labelled documents that the classifier is fitted on
@@ -159,8 +160,8 @@ def fit_mixture(
     return Mixture(classifier, rates, dict(zip(classifier.domains, expected.tolist())), dict(zip(classifier.domains, targets.tolist())))
 
 
-def document_rates(docs: DataFrame, mixture: Mixture | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with a struct column ``_mix``: ``rate``, ``copies``, ``n_tokens``
+def document_rates(docs: DataFrame, mixture: Mixture | None, id_col: str = "doc_id", text_col: str = "text", mix: str = "_mix") -> DataFrame:
+    """``docs`` with a struct column named ``mix``: ``rate``, ``copies``, ``n_tokens``
     and ``posteriors``.
 
     ``copies`` is the rate rounded up or down by a hash of the id, so that the
@@ -169,15 +170,17 @@ def document_rates(docs: DataFrame, mixture: Mixture | None, id_col: str = "doc_
     rate is 1.
     """
     if mixture is None:
-        return docs.withColumn("_mix", F.struct(F.lit(1.0).alias("rate"), F.lit(1).alias("copies"), F.lit(None).cast("long").alias("n_tokens"), F.array().cast("array<double>").alias("posteriors")))
+        return docs.withColumn(mix, F.struct(F.lit(1.0).alias("rate"), F.lit(1).alias("copies"), F.lit(None).cast("long").alias("n_tokens"), F.array().cast("array<double>").alias("posteriors")))
 
     chance = F.pmod(F.xxhash64(F.col(id_col), F.lit("copies")), F.lit(1 << 30)) / (1 << 30)
-    copies = F.floor(F.col("_mix.rate") + chance).cast("int").alias("copies")
-    described = docs.withColumn("_mix", _describe(text_col, mixture.classifier, mixture.rates))
-    return described.withColumn("_mix", F.struct("_mix.rate", copies, "_mix.n_tokens", "_mix.posteriors"))
+    copies = F.floor(F.col(f"{mix}.rate") + chance).cast("int").alias("copies")
+    described = docs.withColumn(mix, _describe(text_col, mixture.classifier, mixture.rates))
+    return described.withColumn(mix, F.struct(f"{mix}.rate", copies, f"{mix}.n_tokens", f"{mix}.posteriors"))
 
 
 def mixed(docs: DataFrame, mixture: Mixture | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with every row repeated, or left out, as its rate says."""
-    rated = document_rates(docs, mixture, id_col, text_col)
-    return rated.withColumn("_mix", F.explode(F.sequence(F.lit(1), F.when(F.col("_mix.copies") > 0, F.col("_mix.copies"))))).select(*docs.columns)
+    mix = spare_name(docs, "mix")
+    rated = document_rates(docs, mixture, id_col, text_col, mix)
+    copies = F.col(f"{mix}.copies")
+    return rated.withColumn(mix, F.explode(F.sequence(F.lit(1), F.when(copies > 0, copies)))).select(*docs.columns)

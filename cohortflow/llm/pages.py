@@ -17,7 +17,7 @@ count once for each different text around them, however many pages repeat it.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import defaultdict
 from dataclasses import dataclass
 from html import unescape
 
@@ -27,15 +27,19 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortflow.llm.names import spare_name
 from cohortflow.sources.staging import Staging
 
 MIN_PAGES = 5  # different pages of a host with the same subtree
 
+# A quote opens a value only after "=".  What is not closed lasts to the end of the page,
+# so that no part of it is read twice.
+ATTRIBUTES = r"(?:[^>=]++|=\s*+(?:\"[^\"]*+\"?+|'[^']*+'?+|[^\s>]*+))*+"
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|iframe|title|textarea)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
-    r"|<[!?][^>]*>",
+    r"<!--(?:-?>|.*?(?:--!?>|\Z))"
+    rf"|<(?P<raw>script|style|noscript|template|iframe|title|textarea)(?=[\s/>]){ATTRIBUTES}(?:>.*?(?:</(?P=raw)(?:[\s/][^>]*)?>|\Z)|\Z)"
+    rf"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?P<attributes>{ATTRIBUTES})(?:>|(?P<unclosed>\Z))"
+    r"|<[!?][^>]*+(?:>|\Z)",
     re.S | re.I,
 )
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
@@ -75,6 +79,7 @@ def parse(html: str) -> tuple[list[Element], list[str | int]]:
     elements: list[Element] = []
     order: list[str | int] = []
     opened: list[int] = []
+    places: dict[str, list[int]] = defaultdict(list)  # where in ``opened`` each tag stands
 
     def text(part: str) -> None:
         if part:
@@ -86,6 +91,7 @@ def parse(html: str) -> tuple[list[Element], list[str | int]]:
         while len(opened) > depth:
             n = opened.pop()
             element = elements[n]
+            places[element.tag].pop()
             element.subtree = xxhash.xxh64_intdigest("\x1f".join([element.tag, *element.parts])) - (1 << 63)
             element.parts = []
             order.append(~n)
@@ -93,18 +99,17 @@ def parse(html: str) -> tuple[list[Element], list[str | int]]:
                 elements[opened[-1]].parts.append(str(element.subtree))
 
     def find(tags: set[str] | frozenset[str], stop: frozenset[str]) -> int | None:
-        for depth in range(len(opened) - 1, -1, -1):
-            tag = elements[opened[depth]].tag
-            if tag in tags:
-                return depth
-            if tag in stop:
-                return None
-        return None
+        """The outermost of the given elements that is open inside all of ``stop``."""
+        within = max((places[t][-1] for t in stop if places[t]), default=-1)
+        return min((places[t][-1] for t in tags if places[t] and places[t][-1] > within), default=None)
 
     at = 0
     for found in MARKUP.finditer(html):
         text(html[at : found.start()])
         at = found.end()
+        if found["unclosed"] is not None:  # no tag after all
+            text(found[0])
+            continue
         if not found["tag"]:
             continue
         tag = found["tag"].lower()
@@ -116,11 +121,10 @@ def parse(html: str) -> tuple[list[Element], list[str | int]]:
             close(depth)
         if tag in CLOSES_ITSELF and (depth := find(CLOSES_ITSELF[tag], frozenset({"ul", "ol", "dl", "table", "select"}))) is not None:
             close(depth)
-        inside = {elements[n].tag for n in opened}
-        prose = tag in PROSE and bool(inside & {"article", "main"})
+        heads_page = not places["article"] and not places["main"]
+        prose = tag in PROSE and not heads_page
         names = NAMES.findall(found["attributes"])
         words = {w.lower() for name in names for w in NAME_PARTS.findall(name)}
-        heads_page = not inside & {"article", "main"}
         furniture = tag in FURNITURE or tag == "header" and heads_page
         named = bool(words & FURNITURE_NAMES) or "header" in words and heads_page
         if tag in ("html", "body", "main", "article"):
@@ -130,6 +134,7 @@ def parse(html: str) -> tuple[list[Element], list[str | int]]:
         if tag in VOID:
             order.append(~(len(elements) - 1))
         else:
+            places[tag].append(len(opened))
             opened.append(len(elements) - 1)
     text(html[at:])
     close(0)
@@ -248,12 +253,13 @@ def page_texts(pages: DataFrame, url_col: str = "url", html_col: str = "html") -
     ``text`` or ``n_chars`` are replaced.
     """
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url_col), F.lit("")), r"^[A-Za-z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
-    templates = site_templates(pages, host, html_col).toDF("_host", "_page", "_templates")
+    at, page, known = (spare_name(pages, name) for name in ("host", "page", "templates"))
+    templates = site_templates(pages, host, html_col).toDF(at, page, known)
 
     @F.pandas_udf("string")
     def text(htmls: pd.Series, known: pd.Series) -> pd.Series:
         return pd.Series([main_text(h, frozenset(() if k is None else k)) for h, k in zip(htmls, known)], dtype=object)
 
-    joined = pages.withColumn("_host", host).withColumn("_page", F.xxhash64(html_col)).join(templates, ["_host", "_page"], "left")
+    joined = pages.withColumn(at, host).withColumn(page, F.xxhash64(html_col)).join(templates, [at, page], "left")
     kept = [c for c in pages.columns if c not in (html_col, "text", "n_chars")]
-    return joined.select(*kept, text(html_col, "_templates").alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+    return joined.select(*kept, text(html_col, known).alias("text")).withColumn("n_chars", F.length("text").cast("long"))

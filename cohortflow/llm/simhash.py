@@ -23,6 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortflow.llm.names import spare_name
 from cohortflow.operators.components import connected_components
 from cohortflow.sources.staging import Staging
 
@@ -140,6 +141,10 @@ def fingerprint_links(fingerprints: DataFrame, radius: int = MAX_DISTANCE, tile_
         ((F.col("step.up") == 0) & (F.col("step.across") == 0)).alias("same_cell"),
     )
     pairs = left.join(tiles.withColumnRenamed("members", "right"), ["high", "low"]).where("NOT same_cell OR left_part <= part")
+    # the work lies in the comparisons, not in the bytes that adaptive execution goes by
+    spark = fingerprints.sparkSession
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    pairs = pairs.repartition(tasks, "high", "low", "left_part", "part", F.size("left"))
 
     @F.pandas_udf("array<struct<a:long,b:long>>")
     def links(lefts: pd.Series, rights: pd.Series, same: pd.Series) -> pd.Series:
@@ -168,10 +173,16 @@ def near_duplicates(
     staging = Staging(docs.sparkSession, "simhash")
     prints = staging.write(docs.select(F.col(id_col).alias("id"), fingerprint(F.col(text_col), shingle_words).alias("fingerprint")))
     firsts = staging.write(prints.groupBy("fingerprint").agg(F.min("id").alias("first_id")))
-    groups = connected_components(fingerprint_links(firsts.select("fingerprint"), radius)).withColumnRenamed("node", "fingerprint")
-    named = firsts.join(groups, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
-    names = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    members = named.join(names, "component").select("fingerprint", "component_id")
+    # a fingerprint is known by its smallest id, so the smallest of a component names it
+    node = F.struct(F.col("first_id").isNull().alias("unnamed"), "first_id", "fingerprint")
+    links = fingerprint_links(firsts.select("fingerprint"), radius)
+    for side in ("a", "b"):
+        named = firsts.select(F.col("fingerprint").alias(side), node.alias("node"))
+        links = links.join(named, side).drop(side).withColumnRenamed("node", f"node_{side}")
+    groups = connected_components(links.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")))
+    groups = groups.select("node.fingerprint", "component.first_id", F.lit(True).alias("linked"))
+    members = firsts.join(groups.withColumnRenamed("first_id", "component_id"), "fingerprint", "left")
+    members = members.select("fingerprint", F.when(F.col("linked"), F.col("component_id")).otherwise(F.col("first_id")).alias("component_id"))
     return prints.join(members, "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")
 
 
@@ -181,8 +192,9 @@ def keep_one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
     Rows are told apart by a stored key, so ids may repeat or be missing.
     """
-    keyed = Staging(docs.sparkSession, "rows").write(docs.withColumn("_row", F.monotonically_increasing_id()))
-    place = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), F.col("_row").alias("row"))
+    row = spare_name(docs, "row")
+    keyed = Staging(docs.sparkSession, "rows").write(docs.withColumn(row, F.monotonically_increasing_id()))
+    place = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), F.col(row).alias("row"))
     found = near_duplicates(keyed.select(place.alias("place"), F.col(text_col).alias("text")), "place", "text")
-    copies = found.where(F.col("place.row") != F.col("component_id.row")).select(F.col("place.row").alias("_row"))
-    return keyed.join(copies, "_row", "left_anti").select(*docs.columns)
+    copies = found.where(F.col("place.row") != F.col("component_id.row")).select(F.col("place.row").alias(row))
+    return keyed.join(copies, row, "left_anti").select(*docs.columns)
