@@ -10,6 +10,7 @@ is set) and return what was written, read back.
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,11 +40,12 @@ from cohortflow.operators.versions import latest_versions
 from cohortflow.operators.windows import fill_forward, undated_slices
 from cohortflow.plans import audits as A
 from cohortflow.plans import cohorts as K
-from cohortflow.plans import forecast, hazards, outcomes, revisions
+from cohortflow.plans import courses, forecast, hazards, outcomes, pathways, release, revisions
 from cohortflow.plans import registry as R
+from cohortflow.session import work_dir
 from cohortflow.sources.reports import read_csv_report, read_report, write_report, write_table
 from cohortflow.sources.staging import Staging
-from cohortflow.sources.store import dataset_folder, publish
+from cohortflow.sources.store import current, dataset_folder, publish, versions
 from cohortflow.sources.tables import read_exclusions, read_form_table, read_patches, table_path
 
 DEFAULT_YEAR = 2022
@@ -461,6 +463,16 @@ def patient_milestones(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def care_pathways(spark: SparkSession, root: str) -> DataFrame:
+    """Common orders in which patients reach their milestones."""
+    return pathways.care_pathways(patient_milestones(spark, root))
+
+
+def similar_courses(spark: SparkSession, root: str) -> DataFrame:
+    """For each patient the ten others with the most similar first year."""
+    return courses.similar_courses(scored(spark, root))
+
+
 def progression_rate(spark: SparkSession, root: str) -> DataFrame:
     """Yearly change of each patient's ALSFRS-R total."""
     return outcomes.progression_rates(scored(spark, root))
@@ -504,6 +516,24 @@ def peg_need_forecast(spark: SparkSession, root: str) -> DataFrame:
     return forecast.peg_need_forecast(scored(spark, root), nutrition_table(spark, root), LAST_FORECAST_DAY)
 
 
+def _release_secret(spark: SparkSession) -> str:
+    """The key of all pseudonyms: ``cohortflow.release.secret`` if set, else one that
+    the first release draws at random and keeps in the work folder."""
+    given = spark.conf.get("cohortflow.release.secret", None)
+    if given:
+        return given
+    folder = work_dir(spark, "release-secret")
+    if not versions(spark, folder):
+        publish(spark, folder, lambda path: spark.createDataFrame([(secrets.token_hex(32),)], "secret string").write.parquet(path))
+    return spark.read.parquet(current(spark, folder)).first()[0]
+
+
+def research_release(spark: SparkSession, root: str, secret: str | None = None) -> DataFrame:
+    """Pseudonymous patients for researchers, written as a table."""
+    released = release.research_release(patients_table(spark, root), clinical_table(spark, root), secret or _release_secret(spark))
+    return _publish(spark, root, released, "research-release")
+
+
 # -- table pipelines ----------------------------------------------------------------------
 
 
