@@ -5,7 +5,7 @@ item's size get SimHash fingerprints, taken from prefix sums of shingle bits.  A
 window without any shared shingle has similarity zero, so nothing is lost by
 leaving it out.  A multi-index over the items' fingerprints finds all of them
 within the radius: of eight bytes, at least one differs by no more than an eighth
-of the radius.  Each candidate is then verified by its exact weighted similarity,
+of the radius.  The radius of an item grows with the weight of its repeated shingles.  Each candidate is then verified by its exact weighted similarity,
 the shingle counts that window and item share over those that either has.
 
 The index of a benchmark travels with the code of the tasks.  A benchmark beyond
@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-RADIUS = 20  # bits; two texts of similarity 0.8 differ by ten on average
+RADIUS = 20  # bits, at least; two texts of similarity 0.8 without repeated shingles differ by ten on average
+DEVIATIONS = 3.6  # by which the radius of an item exceeds the bits that differ on average
 INDEX_CHARS = 8_000_000
 WINDOWS_AT_ONCE = 1 << 14
 MATCH_TYPE = "array<struct<item_id:long,similarity:double,first_word:long,n_words:long>>"
@@ -62,6 +63,26 @@ def window_fingerprints(shingles: list[bytes], starts: np.ndarray, size: int) ->
     return np.packbits(2 * ones > size, axis=1, bitorder="little").view("<u8").ravel()
 
 
+def item_radius(shingles: Counter, similarity: float = SIMILARITY) -> int:
+    """The bits by which a window of that similarity to an item may differ from it.
+
+    A fingerprint bit is the sign of a sum over the shingles, weighted by how often they
+    occur.  So two texts differ in as many bits as the angle between their weights says.
+    It is widest if the shingles repeated most are replaced by others repeated as often."""
+    weights = sorted(shingles.values(), reverse=True)
+    may_differ = int(sum(weights) * (1 - similarity) / (1 + similarity) + 1e-9)
+    kept, replaced = [], []
+    for weight in weights:
+        lost = min(weight, may_differ)
+        may_differ -= lost
+        kept.append(weight - lost)
+        replaced.append(lost)
+    before, kept, replaced = (np.array(w, float) for w in (weights, kept, replaced))
+    cosine = before @ kept / np.sqrt((before @ before) * (kept @ kept + replaced @ replaced))
+    share = np.arccos(min(1.0, cosine)) / np.pi
+    return min(64, int(np.ceil(64 * share + DEVIATIONS * np.sqrt(64 * share * (1 - share)))))
+
+
 @dataclass
 class Item:
     item_id: int
@@ -74,7 +95,7 @@ class BenchmarkIndex:
     """Items by shingle and, within the radius, by fingerprint."""
 
     def __init__(self, items: list[tuple[int, str | None]], radius: int = RADIUS, similarity: float = SIMILARITY):
-        self.radius, self.similarity, self.items = radius, similarity, []
+        self.similarity, self.items = similarity, []
         self.by_width: dict[int, dict[bytes, list[int]]] = defaultdict(lambda: defaultdict(list))
         prints = []
         for item_id, text in items:
@@ -88,23 +109,24 @@ class BenchmarkIndex:
             prints.append(window_fingerprints(cut, np.zeros(1, np.int64), s.count)[0])
         self.prints = np.array(prints, "<u8")
         self.sizes = np.array([i.size for i in self.items], np.int64)
-        flips = [sum(1 << b for b in bits) for n in range(radius // 8 + 1) for bits in combinations(range(8), n)]
+        self.radii = np.array([max(radius, item_radius(i.shingles, similarity)) for i in self.items], np.int64)
+        flips = {n: [sum(1 << b for b in bits) for k in range(n + 1) for bits in combinations(range(8), k)] for n in set((self.radii // 8).tolist())}
         self.blocks: list[dict[int, np.ndarray]] = []
         for values in self.prints.view(np.uint8).reshape(-1, 8).T:
             near = defaultdict(list)
             for n, value in enumerate(values.tolist()):
-                for flip in flips:
+                for flip in flips[self.radii[n] // 8]:
                     near[value ^ flip].append(n)
             self.blocks.append({value: np.array(found) for value, found in near.items()})
 
     def near(self, fingerprint: np.uint64, size: int) -> np.ndarray:
-        """Items of that size with a fingerprint within the radius."""
+        """Items of that size with a fingerprint within their radius."""
         found = [self.blocks[n][b] for n, b in enumerate(int(fingerprint).to_bytes(8, "little")) if b in self.blocks[n]]
         if not found:
             return np.zeros(0, np.int64)
         found = np.unique(np.concatenate(found))
         found = found[self.sizes[found] == size]
-        return found[np.bitwise_count(self.prints[found] ^ fingerprint) <= self.radius]
+        return found[np.bitwise_count(self.prints[found] ^ fingerprint) <= self.radii[found]]
 
     def matches(self, text: str | None) -> list[dict]:
         """The best window of every item that the text contains."""

@@ -14,8 +14,6 @@ final rates are a function that applies to any row without a join.
 
 from __future__ import annotations
 
-import re
-from collections import Counter
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -55,17 +53,12 @@ def softmax(z: np.ndarray) -> np.ndarray:
     return odds / odds.sum(axis=1, keepdims=True)
 
 
-def fit_domains(texts: list[str], domains: list[str]) -> DomainClassifier:
-    """Fit on labelled texts; words count by the documents they are in."""
+def fit_domains(words: list[str], shares: np.ndarray, domains: list[str]) -> DomainClassifier:
+    """Fit on labelled texts, each a row with the shares of the telling ``words``
+    among those it has."""
     names = sorted(set(domains))
-    seen = Counter(w for t in texts for w in set(t.lower().split()))
-    chosen = sorted(seen, key=lambda w: (-seen[w], w))[:FEATURES]
-    model = DomainClassifier(names, {w: n for n, w in enumerate(chosen)}, np.zeros((len(chosen) + 1, len(names))))
-    rows = np.zeros((len(texts), len(chosen) + 1))
-    for row, text in zip(rows, texts):
-        found = model.known(text.lower().split())
-        np.add.at(row, found, 1 / max(1, len(found)))
-    rows[:, -1] = 1
+    model = DomainClassifier(names, {w: n for n, w in enumerate(words)}, np.zeros((len(words) + 1, len(names))))
+    rows = np.column_stack([shares, np.ones(len(shares))])
     truth = (np.array(domains)[:, None] == np.array(names)[None, :]).astype(float)
     scale = np.sqrt((rows**2).mean(axis=0)) + 1e-6
     scaled = rows / scale
@@ -75,6 +68,32 @@ def fit_domains(texts: list[str], domains: list[str]) -> DomainClassifier:
     return model
 
 
+def _learn_domains(labelled: DataFrame) -> DomainClassifier | None:
+    """Fit on ``labelled(text, domain)``.  Spark chooses the words that are in the most
+    texts and counts them, so a row of ``FEATURES`` numbers a text reaches the driver."""
+
+    @F.pandas_udf("array<string>")
+    def different_words(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: list(set(t.lower().split())))
+
+    in_texts = labelled.select(F.explode(different_words("text")).alias("word")).groupBy("word").count()
+    words = [r.word for r in in_texts.orderBy(F.desc("count"), "word").limit(FEATURES).collect()]
+    places = {w: n for n, w in enumerate(words)}
+
+    @F.pandas_udf("array<double>")
+    def shares(texts: pd.Series) -> pd.Series:
+        rows = []
+        for text in texts:
+            found = [n for w in text.lower().split() if (n := places.get(w)) is not None]
+            rows.append(np.bincount(found, minlength=len(places)) / max(1, len(found)) if found else np.zeros(len(places)))
+        return pd.Series(rows, dtype=object)
+
+    rows = labelled.select("domain", shares("text").alias("shares")).toPandas().sort_values("domain", kind="stable")
+    if rows.empty:
+        return None
+    return fit_domains(words, np.array(rows["shares"].to_list(), float).reshape(len(rows), len(words)), rows["domain"].to_list())
+
+
 @dataclass
 class Rates:
     """How often to take a document, from its posteriors."""
@@ -126,11 +145,13 @@ def fit_mixture(
     rank = F.xxhash64("text", "domain")
     known = labelled.select(F.col(text_col).alias("text"), F.col(domain_col).alias("domain")).where("text IS NOT NULL AND domain IS NOT NULL")
     chosen = known.select(rank.alias("rank")).distinct().orderBy("rank").limit(FIT_ROWS)
-    rows = known.join(F.broadcast(chosen), rank == F.col("rank"), "left_semi").distinct().sort("text", "domain").collect()
-    if not rows:
+    staging = Staging(docs.sparkSession, "mixture")
+    fitted_on = staging.write(known.join(F.broadcast(chosen), rank == F.col("rank"), "left_semi").distinct())
+    classifier = _learn_domains(fitted_on)
+    staging.drop(fitted_on)
+    if classifier is None:
         return None
-    classifier = fit_domains([r.text for r in rows], [r.domain for r in rows])
-    table = Staging(docs.sparkSession, "mixture").write(docs.select(_describe(text_col, classifier, Rates(least_rate)).alias("d")).select("d.*"))
+    table = staging.write(docs.select(_describe(text_col, classifier, Rates(least_rate)).alias("d")).select("d.*"))
     rates = Rates(least_rate)
 
     def taken() -> Column:

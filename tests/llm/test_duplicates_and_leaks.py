@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 from odd_rows import ODD_TEXTS, documents
 
-from cohortflow.llm.decontaminate import BenchmarkIndex, Shingles, contaminated_documents, without_contamination
+from cohortflow.llm.decontaminate import BenchmarkIndex, Shingles, contaminated_documents, item_radius, without_contamination
 from cohortflow.llm.simhash import fingerprint_links, keep_one_of_each_group, near_duplicates, simhash
 
 
@@ -98,3 +98,27 @@ def test_similarity_equals_comparing_all_windows():
             shared = [(Counter(cut[a : a + item.size]) & item.shingles).total() for a in range(len(cut) - item.size + 1)]
             best[item.item_id] = max(s / (2 * item.size - s) for s in shared)
         assert {m["item_id"]: m["similarity"] for m in index.matches(text)} == {n: s for n, s in best.items() if s >= 0.8}
+
+
+def test_items_with_repeated_shingles_are_found_when_these_change():
+    rng = random.Random(6)
+    words = [f"w{n}" for n in range(5000)]
+    lost = 0
+    for n in range(300):
+        # an item made up for the test repeats one word, and the text has another in its place
+        before, after = rng.choices(words, k=60), rng.choices(words, k=60)
+        repeats = rng.randint(9, 10)
+        item = " ".join(before + ["la"] * repeats + after)
+        text = " ".join(before + ["do"] * repeats + after)
+        index = BenchmarkIndex([(n, item)])
+        window = Shingles(text)
+        shared = (Counter(window.cut(0, window.count)) & index.items[0].shingles).total()
+        assert shared / (2 * window.count - shared) >= 0.8
+        lost += not index.matches(text)
+    assert lost == 0
+
+
+def test_radius_grows_with_repeats_alone():
+    assert item_radius(Counter({n: 1 for n in range(46)})) <= 20
+    assert 28 <= item_radius(Counter({0: 5} | {n: 1 for n in range(1, 42)})) <= 34
+    assert item_radius(Counter({0: 1})) == 0
