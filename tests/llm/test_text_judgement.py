@@ -53,13 +53,13 @@ def test_junk_is_told_from_prose(spark):
 
 def test_toxic_texts_are_found_among_unlabelled_ones(spark):
     # the insults are invented words
-    texts = [prose(60) + (" " + prose(4, ["grumpf", "snorkler", "blarg", "fnordish"]) if n % 6 == 0 else "") for n in range(600)]
+    texts = [prose(60) + (" " + prose(4, ["grumpf", "snorkler", "blarg", "fnordish"]) if n % 6 == 0 else "") for n in range(1800)]
     docs = documents(spark, texts + ODD_TEXTS)
-    labels = spark.createDataFrame([(n, int(n % 6 == 0)) for n in range(600) if n // 6 % 2 == 0] + [(9, None), (None, 1)], "doc_id long, toxic int")
+    labels = spark.createDataFrame([(n, int(n % 6 == 0)) for n in range(1800) if n // 6 % 2 == 0] + [(9, None), (None, 1)], "doc_id long, toxic int")
     found = {r.doc_id: r for r in document_toxicity(docs, labels, F.col("doc_id") % 5 != 1).collect()}
-    held_out = [n for n in range(600) if n % 5 == 1]
+    held_out = [n for n in range(1800) if n % 5 == 1]
     assert sum(found[n].predicted == (n % 6 == 0) for n in held_out) >= 0.97 * len(held_out)
-    assert all(found[600 + n].predicted == 0 for n in range(len(ODD_TEXTS)))
+    assert all(found[1800 + n].predicted == 0 for n in range(len(ODD_TEXTS)))
     unlearned = document_toxicity(docs, labels.limit(0), F.lit(True))
     assert unlearned.agg(F.max("predicted")).first()[0] == 0
 
