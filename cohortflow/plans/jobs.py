@@ -40,7 +40,7 @@ from cohortflow.operators.versions import latest_versions
 from cohortflow.operators.windows import fill_forward, undated_slices
 from cohortflow.plans import audits as A
 from cohortflow.plans import cohorts as K
-from cohortflow.plans import courses, forecast, hazards, outcomes, pathways, release, revisions
+from cohortflow.plans import courses, forecast, hazards, misspelt, outcomes, pathways, release, revisions
 from cohortflow.plans import registry as R
 from cohortflow.session import work_dir
 from cohortflow.sources.reports import read_csv_report, read_report, write_report, write_table
@@ -438,6 +438,11 @@ def link_duplicate_patients(spark: SparkSession, root: str) -> DataFrame:
     return link_patients(patients_table(spark, root))
 
 
+def link_misspelt_patients(spark: SparkSession, root: str) -> DataFrame:
+    """Patient keys that are likely one person under misspelt numbers."""
+    return misspelt.link_misspelt_patients(patients_table(spark, root))
+
+
 def monthly_active_patients_approx(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct patients seen per calendar month."""
     return A.monthly_active_patients(timeline(spark, root))
