@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import datetime as dt
 import secrets
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,7 +42,8 @@ from cohortflow.plans import cohorts as K
 from cohortflow.plans import courses, forecast, hazards, misspelt, outcomes, pathways, release, revisions
 from cohortflow.plans import registry as R
 from cohortflow.session import work_dir
-from cohortflow.sources.reports import read_csv_report, read_report, write_report, write_table
+from cohortflow.sources.parts import read_parts, replace_parts
+from cohortflow.sources.reports import CSV_READ_OPTIONS, read_csv_report, read_report, write_report, write_table
 from cohortflow.sources.staging import Staging
 from cohortflow.sources.store import current, dataset_folder, publish, versions
 from cohortflow.sources.tables import read_exclusions, read_form_table, read_patches, table_path
@@ -600,9 +600,9 @@ REPORT_SCHEMA = {
 }
 
 
-def _written(spark: SparkSession, root: str, df: DataFrame, name: str, order_by: list[str], partition_by: Sequence[str] = ()) -> str:
+def _written(spark: SparkSession, root: str, df: DataFrame, name: str, order_by: list[str]) -> str:
     """Store a report as the next version of what ``name`` holds for ``root``."""
-    return publish(spark, dataset_folder(spark, name, root), lambda path: write_report(df, path, order_by, partition_by=partition_by))
+    return publish(spark, dataset_folder(spark, name, root), lambda path: write_report(df, path, order_by))
 
 
 def _report(spark: SparkSession, root: str, df: DataFrame, name: str, order_by: list[str]) -> DataFrame:
@@ -629,23 +629,23 @@ def export_report(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) -> D
     return read_report(spark, path, REPORT_SCHEMA["diagnosed"])
 
 
-def cohort_reports_by_year(spark: SparkSession, root: str) -> DataFrame:
+def cohort_reports_by_year(spark: SparkSession, root: str, year: int | None = None) -> DataFrame:
     """Both cohort reports for every year, one folder per report and year; a
-    year without patients has none."""
+    year without patients has none.  With ``year``, only that year's reports are
+    written anew, and the folders of other years stay as they are."""
     df = K.reports_by_year(clinical_table(spark, root), timeline(spark, root), patients_table(spark, root))
-    path = _written(spark, root, df, "report-by-year", ["fecha"], partition_by=["report", "year"])
-    schema = T.StructType(
-        [
-            T.StructField("pid", T.StringType()),
-            T.StructField("nhc", T.IntegerType()),
-            T.StructField("cip", T.StringType()),
-            T.StructField("fecha", T.DateType()),
-            T.StructField("report", T.StringType()),
-            T.StructField("year", T.IntegerType()),
-        ]
+    if year is not None:
+        df = df.where(F.col("year") == year)
+    folder = dataset_folder(spark, "report-by-year", root)
+    replace_parts(
+        spark,
+        folder,
+        df.schema,
+        depth=2,
+        write=lambda path: write_report(df, path, ["fecha"], partition_by=["report", "year"]),
+        stale=lambda part: year is None or part.endswith(f"/year={year}"),
     )
-    back = read_csv_report(spark, path, schema)
-    return back.select("report", "year", "pid", "nhc", "cip", "fecha")
+    return read_parts(spark, folder, "csv", CSV_READ_OPTIONS)
 
 
 def yearly_cohort_counts(spark: SparkSession, root: str) -> DataFrame:
