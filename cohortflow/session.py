@@ -7,13 +7,15 @@ import tempfile
 from pyspark.sql import SparkSession
 
 # Settings that suit the registry jobs: AQE re-plans joins and partition
-# counts at run time and splits skewed join partitions; timestamps are UTC.
+# counts at run time and splits skewed join partitions; timestamps are UTC.  Streams
+# keep their growing state in RocksDB, on disk, instead of in the executors' heaps.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 

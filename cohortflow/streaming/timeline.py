@@ -22,6 +22,8 @@ progress without losing or repeating output:
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,16 +68,16 @@ def start_timeline(pairs: DataFrame, table: str, checkpoint: str, available_now:
     return writer.start(table)
 
 
-def start_first_visits(pairs: DataFrame, changes: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Keep each patient's first visit date current: after every micro-batch
-    the patients whose minimum changed are written to ``changes`` under the
+def start_changes(table: DataFrame, changes: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep a streaming aggregate with one row per ``pid`` current: after every
+    micro-batch the patients whose row changed are written to ``changes`` under the
     batch id (a replayed batch overwrites its own partition)."""
-    first = pairs.groupBy("pid").agg(F.min("fecha_visita").alias("fecha_visita"))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         if batch_id and _exists(batch.sparkSession, changes):
-            known = read_first_visits(batch.sparkSession, changes, before=batch_id)
-            same = batch["pid"].eqNullSafe(known["pid"]) & batch["fecha_visita"].eqNullSafe(known["fecha_visita"])
+            values = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in batch.schema if f.name != "pid")
+            known = read_changes(batch.sparkSession, changes, values, before=batch_id)
+            same = reduce(and_, [batch[c].eqNullSafe(known[c]) for c in batch.columns])
             batch = batch.join(known, same, "left_anti")
         (
             batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
@@ -85,18 +87,30 @@ def start_first_visits(pairs: DataFrame, changes: str, checkpoint: str, availabl
             .parquet(changes)
         )
 
-    writer = first.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(upsert)
+    writer = table.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(upsert)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
-def read_first_visits(spark: SparkSession, changes: str, before: int | None = None) -> DataFrame:
-    """The first-visit table, now or before a batch: each patient's latest change."""
-    schema = "pid string, fecha_visita date, batch_id long"
-    log = spark.read.schema(schema).parquet(changes)
+def read_changes(spark: SparkSession, changes: str, values: str, before: int | None = None) -> DataFrame:
+    """The table kept by :func:`start_changes`, now or before a batch: each patient's
+    latest change.  ``values`` names the columns beside ``pid`` with their types."""
+    log = spark.read.schema(f"pid string, {values}, batch_id long").parquet(changes)
+    names = [c for c in log.columns if c not in ("pid", "batch_id")]
     log = log if before is None else log.where(F.col("batch_id") < before)
-    latest = log.groupBy("pid").agg(F.max_by(F.struct("fecha_visita"), "batch_id").alias("_row"))
-    return latest.select("pid", F.col("_row.fecha_visita").alias("fecha_visita"))
+    latest = log.groupBy("pid").agg(F.max_by(F.struct(*names), "batch_id").alias("_row"))
+    return latest.select("pid", *[F.col(f"_row.{c}").alias(c) for c in names])
+
+
+def start_first_visits(pairs: DataFrame, changes: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep each patient's first visit date current."""
+    first = pairs.groupBy("pid").agg(F.min("fecha_visita").alias("fecha_visita"))
+    return start_changes(first, changes, checkpoint, available_now)
+
+
+def read_first_visits(spark: SparkSession, changes: str) -> DataFrame:
+    """The first-visit table."""
+    return read_changes(spark, changes, "fecha_visita date")
 
 
 # -- scored assessments ------------------------------------------------------------------
