@@ -173,8 +173,10 @@ def start_scores(
     rows and King's summaries of the patients in the batch from their whole
     landed history, and write the buckets holding them anew; other patients'
     rows are taken over as they are.  A replayed batch starts from the buckets before
-    it and writes the same again."""
+    it and writes the same again, so the newest two versions of a bucket are kept; older
+    ones that this query wrote since its start are deleted."""
     landing_path, scored_path, summary_path = f"{root}/landing", f"{root}/scored", f"{root}/kings_terms"
+    written: dict[int, list[int]] = {}  # by bucket, the batches that wrote it since the start
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -218,6 +220,13 @@ def start_scores(
             versioned.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket", "batch_id").parquet(path)
         delete_folder(spark, staged)
         spark.range(batch_id, batch_id + 1).coalesce(1).write.mode("append").parquet(f"{root}/done")
+        for bucket in touched:
+            batches = written.setdefault(bucket, [])
+            batches.append(batch_id)
+            for old in batches[:-2]:
+                for path in (scored_path, summary_path):
+                    delete_folder(spark, f"{path}/bucket={bucket}/batch_id={old}")
+            del batches[:-2]
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(process)
     writer = writer.trigger(availableNow=True) if available_now else writer
