@@ -50,3 +50,9 @@ def test_spellings_meet_after_any_edit(spark):
     meet = F.arrays_overlap(misspelt._spellings(F.col("a")), misspelt._spellings(F.col("b")))
     near = misspelt._level(F.col("a"), F.col("b"), True) >= misspelt.NEAR
     assert table.where(~meet | ~near).count() == 0
+
+
+def test_compared_pairs_are_found_without_a_broadcast(spark):
+    known = spark.createDataFrame(people(30), SCHEMA).withColumns({f: F.col(f).cast("string") for f in misspelt.FIELDS})
+    plan = misspelt.candidate_pairs(known)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
