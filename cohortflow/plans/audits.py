@@ -7,7 +7,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from cohortflow.functions.cleaning import clean_missing, is_marker
@@ -151,12 +151,11 @@ def orphan_visits(timeline: DataFrame, patients: DataFrame) -> DataFrame:
 
 
 def latest_status(scored: DataFrame) -> DataFrame:
-    """Each patient's rows on their latest dated assessment."""
-    latest = scored.where(F.col("fecha_visita").isNotNull()).groupBy("pid").agg(F.max("fecha_visita").alias("_last"))
-    cond = scored["pid"].eqNullSafe(latest["pid"]) & (scored["fecha_visita"] == latest["_last"])
-    return scored.join(latest, cond, "left_semi").select(
-        "pid", "fecha_visita", "portador_peg", "alsfrs_total", "kings_c", "mitos"
-    )
+    """Each patient's rows on their latest dated assessment.  The limit on the rank is
+    applied before the shuffle too, so a patient's many visits never meet in one task."""
+    latest_first = Window.partitionBy("pid").orderBy(F.col("fecha_visita").desc())
+    dated = scored.where(F.col("fecha_visita").isNotNull()).select("pid", "fecha_visita", "portador_peg", "alsfrs_total", "kings_c", "mitos")
+    return dated.withColumn("_rank", F.rank().over(latest_first)).where("_rank = 1").drop("_rank")
 
 
 def monthly_active_patients(timeline: DataFrame, relative_error: float = 0.01) -> DataFrame:
