@@ -18,11 +18,13 @@ import os
 import uuid
 import zlib
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,6 +34,9 @@ from cohortflow.sources.staging import Staging
 
 CACHED_WORDS = 500_000  # in each of two generations
 READ_ROWS = 4096
+BLOCK_BYTES = 8 << 20  # of texts whose words are looked up together
+CASE_MATTERS = r"[A-Z]\p{M}|<\|"  # letters that may compose with a mark, and special tokens
+MARKS = ".,;:!?&%$#*"  # ASCII punctuation that often ends a word
 LATIN_END = "\u0250"  # letters before it are composed and change case one by one
 # Byte-level vocabularies write printable bytes as themselves, others from 256 on.
 PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
@@ -62,7 +67,7 @@ class WordIds(dict):
             small = word.lower()
             return self.pack([t.id for t in self.model.tokenize(word.decode())]) if small == word else self[small]
         text = word.decode()
-        core = text.rstrip(".,")
+        core = text.rstrip(MARKS)
         if core != text and core[-1:].lower().isalpha() and core[-1] < LATIN_END:  # no token spans letters and punctuation
             return self[core.encode()] + self[text[len(core) :].encode()]
         if not text.isalpha() or max(text) >= LATIN_END:
@@ -85,14 +90,41 @@ def _ignores_space_and_case(config: dict) -> bool:
     return steps == ["NFC", "Replace", "Lowercase"] and splits[0].get("behavior") == "Removed" and "|[\\p{L}]+|[\\p{N}]|[^\\s\\p{L}\\p{N}]+" in pattern
 
 
+class Encoder:
+    """Packed token ids of UTF-8 texts, without added tokens."""
+
+    def __init__(self, tokenizer_json: str, item_type: str):
+        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.words = WordIds(self.tokenizer, item_type)
+        self.by_word = _ignores_space_and_case(json.loads(tokenizer_json))
+
+    def __call__(self, text: bytes) -> bytes:
+        return b"".join(self.each(pa.array([text.decode()])))
+
+    def each(self, texts: pa.StringArray) -> Iterator[bytes]:
+        """The ids of every text.  Each distinct word of a block of texts is looked up once."""
+        if not self.by_word:
+            yield from (self.words.pack(self.tokenizer.encode(t.as_py(), add_special_tokens=False).ids) for t in texts)
+            return
+        blocks = np.cumsum(pc.binary_length(texts).to_numpy()) // BLOCK_BYTES
+        cuts = [0, *(np.flatnonzero(np.diff(blocks)) + 1).tolist(), len(texts)]
+        for start, stop in zip(cuts, cuts[1:]):
+            block = texts[start:stop]
+            small = pc.if_else(pc.match_substring_regex(block, CASE_MATTERS), block, pc.ascii_lower(block))
+            split = pc.ascii_split_whitespace(small)
+            places = split.flatten().dictionary_encode()
+            distinct = places.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+            ids = pa.array(map(self.words.__getitem__, distinct), pa.large_binary()).take(places.indices)
+            ends = np.concatenate([[0], np.cumsum(pc.binary_length(ids).to_numpy())]).astype(np.int64)
+            ends = ends[np.concatenate([[0], np.cumsum(pc.list_value_length(split).to_numpy())])].tolist()
+            packed = memoryview(ids.buffers()[2] or b"")
+            yield from (packed[a:b] for a, b in zip(ends, ends[1:]))
+
+
 @lru_cache(4)
-def encoder(tokenizer_json: str, item_type: str) -> Callable[[bytes], bytes]:
-    """A function from a UTF-8 text to its packed token ids, without added tokens."""
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    words = WordIds(tokenizer, item_type)
-    if _ignores_space_and_case(json.loads(tokenizer_json)):
-        return lambda text: b"".join(map(words.__getitem__, text.split()))
-    return lambda text: words.pack(tokenizer.encode(text.decode(), add_special_tokens=False).ids)
+def encoder(tokenizer_json: str, item_type: str) -> Encoder:
+    """The encoder of a tokenizer, which keeps its known words between tasks."""
+    return Encoder(tokenizer_json, item_type)
 
 
 def mounted(folder: str) -> str:
@@ -119,7 +151,7 @@ def write_token_files(
     target = mounted(folder or f"{staging.root}/files")
     item_type = "<u2" if Tokenizer.from_str(tokenizer_json).get_vocab_size() <= 1 << 16 else "<u4"
 
-    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end = encoder(tokenizer_json, item_type), np.array([end_id], item_type).tobytes()
         part = TaskContext.get().partitionId()
         path = f"{target}/part-{part:06d}-{uuid.uuid4().hex}"
@@ -127,16 +159,17 @@ def write_token_files(
         os.makedirs(target, exist_ok=True)
         with open(f"{path}.ids", "wb") as ids, open(f"{path}.ends", "wb") as ends, open(f"{path}.docs", "wb") as names:
             for batch in batches:
-                for text in batch["text"]:
-                    n_bytes += ids.write(encode(text)) + ids.write(end)
+                for found in encode.each(batch["text"]):
+                    n_bytes += ids.write(found) + ids.write(end)
                     ends.write((n_bytes // len(end)).to_bytes(8, "little"))
-                names.write(batch["id"].to_numpy("<i8").tobytes())
+                names.write(batch["id"].to_numpy().astype("<i8").tobytes())
                 n_docs += len(batch)
         if n_docs:
-            yield pd.DataFrame([(part, path, item_type, n_docs, n_bytes // len(end))], columns=["part", "path", "item_type", "n_docs", "n_tokens"])
+            file = {"part": part, "path": path, "item_type": item_type, "n_docs": n_docs, "n_tokens": n_bytes // len(end)}
+            yield pa.RecordBatch.from_pylist([file], pa.schema([("part", "int32"), ("path", "string"), ("item_type", "string"), ("n_docs", "int64"), ("n_tokens", "int64")]))
 
-    rows = docs.select(F.coalesce(F.col(id_col), F.lit(-(2**63))).alias("id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
-    files = staging.write(rows.repartitionByRange("id").sortWithinPartitions("id").mapInPandas(write, FILE_SCHEMA))
+    rows = docs.select(F.coalesce(F.col(id_col), F.lit(-(2**63))).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    files = staging.write(rows.repartitionByRange("id").sortWithinPartitions("id").mapInArrow(write, FILE_SCHEMA))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row per file
     return files.withColumn("start", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)))
 

@@ -6,6 +6,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from odd_rows import ODD_TEXTS, documents
 from sentencepiece import SentencePieceProcessor
@@ -13,7 +14,7 @@ from tokenizers import Tokenizer
 
 from cohortflow.llm.chat import Template, format_turns, read_conversations
 from cohortflow.llm.token_counts import blocks, count_tokens, document_token_counts
-from cohortflow.llm.token_files import encoder, mounted, read_token_files, write_token_files
+from cohortflow.llm.token_files import Encoder, WordIds, encoder, mounted, read_token_files, write_token_files
 
 PARTS = "İ|K|ŉ|ª|²|Élan.|Ÿ,|…|the|ing| |  |\n|a|é|1|23|日本|▁|<s>|</s>|<0x41>|🙂|\x00|\t|...|'s|it's.|THE|Σ|x.|X,|9.|..|!|://|===|aaaa|ß|<|endoftext|>|\x85|\xa0|́".split("|")
 
@@ -86,3 +87,14 @@ def test_conversations_keep_order_and_missing_values(spark, vocabulary):
     found = {r.conv_id: (r.n_turns, r.loss_chars) for r in read_conversations(turns, text).collect()}
     assert found == {1: (3, 1), 2: (1, 0), None: (1, 1)}
     assert [r.start for r in turns.where("conv_id = 1").sort("place").collect()] == [0, 3, 6]
+
+
+def test_words_of_a_block_are_looked_up_once(vocabulary, monkeypatch):
+    text = vocabulary("word_bpe_49k.json").decode()
+    library, encode, asked = Tokenizer.from_str(text), Encoder(text, "<u4"), []
+    find = WordIds.__getitem__
+    monkeypatch.setattr(WordIds, "__getitem__", lambda self, word: asked.append(word) or find(self, word))
+    texts = ["Big rivers, big&&& J̌", "", "<|ENDOFTEXT|> big BIG <|endoftext|>", " \n", *["big rivers,"] * 100]
+    found = [np.frombuffer(ids, "<u4").tolist() for ids in encode.each(pa.array(texts))]
+    assert found == [library.encode(t, add_special_tokens=False).ids for t in texts]
+    assert len(asked) < 20
